@@ -9,6 +9,18 @@ independent check of the Spark plan.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The SQL statement of the result of job `name`."""
+def _sql_file(name: str) -> str:
     return resources.files("viewrank.plans").joinpath("sql", f"{name}.sql").read_text()
+
+
+def reference_sql(name: str) -> str:
+    """The SQL statement of the result of job `name`.
+
+    A statement may start with ``WITH {line_checks}``; shared definitions of
+    that name come from their own file.
+    """
+    text = _sql_file(name)
+    if "{line_checks}" in text:
+        shared = "\n".join(line for line in _sql_file("line_checks").splitlines() if not line.startswith("--"))
+        text = text.replace("{line_checks}", shared)
+    return text
