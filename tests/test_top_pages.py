@@ -5,7 +5,7 @@ from viewrank.config import LeaderboardConfig
 from viewrank.plans import reference_sql, top_pages
 
 
-@pytest.mark.parametrize("name", ["top_pages", "top_pages_on_time"])
+@pytest.mark.parametrize("name", ["top_pages", "top_pages_on_time", "top_pages_as_of_view"])
 @pytest.mark.parametrize("which", ["small", "medium", "odd"])
 def test_top_pages_match_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
