@@ -1,0 +1,34 @@
+from pyspark.sql import functions as F
+
+from tests.compare import spark_rows
+from viewrank.sources.generate import generate_pageviews, generate_users
+
+
+def test_generated_tables_do_not_depend_on_partitioning(spark):
+    a = generate_pageviews(spark, 5000, seed=7)
+    b = generate_pageviews(spark, 5000, seed=7).repartition(13)
+    assert spark_rows(a) == spark_rows(b)
+    assert spark_rows(generate_users(spark, 100, 3)) == spark_rows(generate_users(spark, 100, 3).coalesce(1))
+
+
+def test_generated_values_stay_in_range(spark):
+    views = generate_pageviews(spark, 20000, seed=1)
+    row = views.agg(
+        F.min("user_id"), F.max("user_id"), F.min("page_id"), F.max("page_id"),
+        F.min("view_time"), F.max("view_time"), F.count_distinct("pageview_id"),
+    ).first()
+    assert (row[0], row[2], row[4]) >= (1, 1, 1000)
+    assert row[1] < 100 and row[3] < 50 and row[5] < 60000 and row[6] == 20000
+    users = generate_users(spark, 100, seed=1)
+    assert {r.gender for r in users.collect()} == {"MALE", "FEMALE"}
+    assert users.count() == 100
+
+
+def test_generated_times_rise_with_ids(spark):
+    from pyspark.sql import Window
+
+    views = generate_pageviews(spark, 3000, seed=2)
+    w = Window.orderBy("pageview_id")
+    gaps = views.select((F.unix_millis("ts") - F.lag(F.unix_millis("ts")).over(w)).alias("gap")).where("gap IS NOT NULL")
+    lo, hi = gaps.agg(F.min("gap"), F.max("gap")).first()
+    assert lo >= 1 and hi < 100

@@ -1,0 +1,70 @@
+"""Synthetic users and page views for load tests, generated in parallel.
+
+The shapes follow the demo feed the leaderboard was first run on: users with
+ids from 1 and a gender drawn from a list; page views with ids from 1, a user
+id, page id and view time drawn from ranges (upper bounds exclusive), and an
+event time that advances by a bounded random gap per view. Every value is a
+function of the row id and the seed (an md5 of both), so a generated table
+does not depend on how Spark partitions the id range.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Gender labels of the demo users.
+GENDERS = ["MALE", "FEMALE"]
+# Demo page-view ranges: user ids, page ids and view times in milliseconds (upper bounds exclusive).
+USER_RANGE = (1, 100)
+PAGE_RANGE = (1, 50)
+VIEW_TIME_RANGE = (1000, 60000)
+# Largest gap between consecutive demo page views, in milliseconds.
+MAX_GAP_MS = 100
+
+
+def _draw(id_col: Column, seed: int, field: str, lo: int, hi: int) -> Column:
+    """A value in [lo, hi) from the md5 of (seed, field, id)."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(field), id_col.cast("string")))
+    h = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+    return F.lit(lo) + F.pmod(h, F.lit(hi - lo))
+
+
+def generate_users(spark: SparkSession, rows: int, seed: int = 0, genders: list[str] | None = None) -> DataFrame:
+    """`rows` users: user_id 1..rows and a gender from `genders`."""
+    labels = genders or GENDERS
+    ids = spark.range(1, rows + 1).withColumnRenamed("id", "user_id")
+    pick = _draw(F.col("user_id"), seed, "gender", 1, len(labels) + 1)
+    return ids.select("user_id", F.element_at(F.array(*[F.lit(g) for g in labels]), pick.cast("int")).alias("gender"))
+
+
+def generate_pageviews(
+    spark: SparkSession,
+    rows: int,
+    seed: int = 0,
+    start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc),
+    users: tuple[int, int] = USER_RANGE,
+    pages: tuple[int, int] = PAGE_RANGE,
+    view_times: tuple[int, int] = VIEW_TIME_RANGE,
+    max_gap_ms: int = MAX_GAP_MS,
+) -> DataFrame:
+    """`rows` page views with ids 1..rows.
+
+    The event time of view i is `start` plus i gaps of at most `max_gap_ms`:
+    the mean gap times i plus a jitter below one gap, so times rise with ids
+    without a running sum over the whole table.
+    """
+    ids = spark.range(1, rows + 1).withColumnRenamed("id", "pageview_id")
+    pid = F.col("pageview_id")
+    half_gap = max(max_gap_ms // 2, 1)
+    offset_ms = pid * F.lit(half_gap) + _draw(pid, seed, "jitter", 0, half_gap)
+    start_ms = int(start.timestamp() * 1000)
+    return ids.select(
+        pid,
+        _draw(pid, seed, "view_time", *view_times).alias("view_time"),
+        _draw(pid, seed, "user_id", *users).alias("user_id"),
+        _draw(pid, seed, "page_id", *pages).alias("page_id"),
+        F.timestamp_millis(F.lit(start_ms) + offset_ms).alias("ts"),
+    )
