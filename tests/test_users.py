@@ -13,3 +13,18 @@ def test_user_jobs_match_sql(spark, request, name, which):
     df = getattr(users, name)(spark, base)
     n = assert_same_as_sql(df, duck_views(base), reference_sql(name))
     assert n > 0
+
+
+@pytest.mark.parametrize("slice_s", [1, 60, 86400 * 400])
+def test_next_change_does_not_depend_on_slices(spark, odd, slice_s):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tests.compare import spark_rows
+    from viewrank.operators.changelog import drop_copies, with_next_time
+    from viewrank.sources.tables import read_table
+
+    records = drop_copies(read_table(spark, odd, "user_updates"))
+    got = with_next_time(records, "user_id", slice_s=slice_s)
+    plain = records.withColumn("next_ts", F.lead("ts").over(Window.partitionBy("user_id").orderBy("ts", "offset")))
+    assert spark_rows(got.select(*plain.columns)) == spark_rows(plain)

@@ -76,11 +76,44 @@ def users_as_of(updates: DataFrame, as_of) -> DataFrame:
     return latest.select("user_id", "gender", "ts")
 
 
+# Time slice that bounds how many of one key's records are ordered together.
+NEXT_CHANGE_SLICE_SECONDS = 3600
+
+
+def with_next_time(
+    df: DataFrame,
+    key: str,
+    ts: str = "ts",
+    tiebreak: str = "offset",
+    name: str = "next_ts",
+    slice_s: int = NEXT_CHANGE_SLICE_SECONDS,
+) -> DataFrame:
+    """Add the `ts` of the key's next row in (ts, tiebreak) order, null for its last row.
+
+    A key with a very long history is never ordered in one task: rows are
+    ordered within (key, time slice), and the last row of a slice takes the
+    first time of the key's next non-empty slice, found over one row per
+    (key, slice).
+    """
+    step = F.lit(slice_s * 1_000_000)
+    micros = F.unix_micros(F.col(ts))
+    sliced = df.withColumn("_slice", (micros - F.pmod(micros, step)) / step)
+    within = Window.partitionBy(key, "_slice").orderBy(ts, tiebreak)
+    sliced = sliced.withColumn("_next_in_slice", F.lead(ts).over(within))
+    firsts = sliced.groupBy(key, "_slice").agg(F.min(ts).alias("_first"))
+    following = firsts.select(
+        key, "_slice", F.lead("_first").over(Window.partitionBy(key).orderBy("_slice")).alias("_next_slice_first")
+    )
+    joined = sliced.join(following, [key, "_slice"], "left")
+    return joined.withColumn(name, F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_first"))).drop(
+        "_slice", "_next_in_slice", "_next_slice_first"
+    )
+
+
 def _with_next_change(updates: DataFrame) -> DataFrame:
     """Each distinct record with the time of the user's next record in (ts, offset) order."""
     records = drop_copies(updates.select("user_id", "gender", "ts", "partition", "offset"))
-    by_user = Window.partitionBy("user_id").orderBy("ts", "offset")
-    return records.withColumn("next_ts", F.lead("ts").over(by_user))
+    return with_next_time(records, "user_id")
 
 
 def user_versions(updates: DataFrame) -> DataFrame:
