@@ -36,3 +36,21 @@ def test_rankings_are_cut_and_ordered(spark, medium):
     w = Window.partitionBy("window_start", "gender").orderBy("rank")
     bad = df.withColumn("prev", F.lag("total_view_time").over(w)).where(F.col("prev") < F.col("total_view_time"))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("which", ["small", "medium", "odd"])
+def test_rate_limited_rankings_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    df = top_pages.top_pages_updates(spark, base)
+    assert assert_same_as_sql(df, duck_views(base), reference_sql("top_pages_updates")) > 0
+
+
+def test_last_emission_is_the_final_ranking(spark, small):
+    from pyspark.sql import functions as F
+
+    from tests.compare import spark_rows
+
+    emitted = top_pages.top_pages_updates(spark, small)
+    last = emitted.groupBy("window_start", "gender").agg(F.max("emitted_at").alias("emitted_at"))
+    final = emitted.join(last, ["window_start", "gender", "emitted_at"], "left_semi").drop("emitted_at")
+    assert spark_rows(final.select(*top_pages.RANKING_COLUMNS)) == spark_rows(top_pages.top_pages(spark, small))
