@@ -182,3 +182,12 @@ def test_top_pages_from_topic_log_matches_brute_force(spark, request, which):
     assert got.columns == ["key", "rank", "value"]
     assert spark_rows(got) == rows(pd.DataFrame(want), [0, 1, 2])
     assert len(want) > 0
+
+
+def test_topic_log_job_writes_records_and_quarantine(spark, small, tmp_path):
+    out = str(tmp_path / "job")
+    written = topics.top_pages_from_topic_log_job(spark, small, out)
+    assert spark_rows(written) == spark_rows(topics.top_pages_from_topic_log(spark, small))
+    bad = spark.read.parquet(f"{out}/decoded/quarantine")
+    report = {(r.topic, r.outcome): r.records for r in topics.topic_decode_report(spark, small).collect()}
+    assert bad.count() == sum(v for (_, o), v in report.items() if o not in ("ok", "tombstone"))

@@ -124,3 +124,19 @@ def decode_job(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]
         "user_changes": spark.read.parquet(f"{out}/user_changes"),
         "quarantine": spark.read.parquet(f"{out}/quarantine"),
     }
+
+
+def top_pages_from_topic_log_job(
+    spark: SparkSession, base: str, out: str, config: LeaderboardConfig = LeaderboardConfig()
+) -> DataFrame:
+    """Decode the log once (typed tables and quarantine under `out`), rank, and write the output records.
+
+    The records are stored grouped by key and in rank order within a key, as
+    a keyed output topic would receive them.
+    """
+    tables = decode_job(spark, base, f"{out}/decoded")
+    registry = tl.read_registry(read_table(spark, base, "schema_registry"))
+    users = users_from_changes(tables["user_changes"])
+    rankings = rank_pages(tables["pageviews"], users, config)
+    write_records_by_key(tl.encode_rankings(rankings, tl.latest_schema(registry, OUTPUT_SUBJECT)), f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
