@@ -37,3 +37,28 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+
+
+def read_events(
+    spark: SparkSession,
+    path: str,
+    schema,
+    fmt: str = "parquet",
+    streaming: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read events from files of `fmt` (parquet, json, csv, orc) with a declared schema, as a table or a stream.
+
+    JSON lines whose fields do not fit the schema come back as nulls in those
+    fields (permissive mode); validate them with `viewrank.sources.lines`
+    where the exact kind of failure matters.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.schema(schema).format(fmt)
+    if fmt == "json":
+        reader = reader.option("mode", "PERMISSIVE")
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
