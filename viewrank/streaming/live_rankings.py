@@ -1,0 +1,145 @@
+"""Live leaderboard: per (window, gender) state, updated per micro-batch, re-emitted whole.
+
+This is the rate-limited live form of the leaderboard. Each (window, gender)
+group keeps, in the state store, every page's running total and the set of
+(page, user) pairs already seen, so distinct users stay exact. Every
+micro-batch that touches a group emits its whole top N again with a rising
+`version`; the trigger interval is the hold time, so a group is emitted at
+most once per interval. An event-time timer at the window end plus the grace
+clears the group's state once no view can change it any more.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+
+from viewrank.config import LeaderboardConfig
+
+OUTPUT_SCHEMA = (
+    "window_start timestamp, window_end timestamp, gender string, version long, "
+    "rank long, page_id long, total_view_time long, unique_users long"
+)
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class RankingProcessor(StatefulProcessor):
+    """Keeps one (window, gender) group's page totals and emits its ranking when it changes."""
+
+    def __init__(self, n: int):
+        self.n = n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pages = handle.getMapState("pages", "page_id long", "total long, users long")
+        self.seen = handle.getMapState("seen", "page_id long, user_id long", "seen boolean")
+        self.version = handle.getValueState("version", "v long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        window_start, window_end, gender = key
+        batch = pd.concat(list(rows), ignore_index=True)
+        totals = batch.groupby("page_id")["view_time"].sum()
+        pairs = batch[["page_id", "user_id"]].drop_duplicates()
+        new_users: dict[int, int] = {}
+        for page_id, user_id in pairs.itertuples(index=False):
+            pair = (int(page_id), int(user_id))
+            if not self.seen.containsKey(pair):
+                self.seen.updateValue(pair, (True,))
+                new_users[pair[0]] = new_users.get(pair[0], 0) + 1
+        for page_id, added in totals.items():
+            page = (int(page_id),)
+            total, users = self.pages.getValue(page) if self.pages.containsKey(page) else (0, 0)
+            self.pages.updateValue(page, (int(total + added), int(users + new_users.get(page[0], 0))))
+        version = (self.version.get()[0] if self.version.exists() else 0) + 1
+        self.version.update((version,))
+        # The watermark already trails the largest event time by the grace, so once it
+        # passes the window end no view can change this group again.
+        end_ms = int(pd.Timestamp(window_end).timestamp() * 1000)
+        self.handle.registerTimer(end_ms)
+        yield self._ranking(window_start, window_end, gender, version)
+
+    def _ranking(self, window_start, window_end, gender, version) -> pd.DataFrame:
+        entries = [(k[0], v[0], v[1]) for k, v in self.pages.iterator()]
+        entries.sort(key=lambda e: (-e[1], e[0]))
+        top = entries[: max(self.n, 0)]
+        return pd.DataFrame(
+            {
+                "window_start": [window_start] * len(top),
+                "window_end": [window_end] * len(top),
+                "gender": [gender] * len(top),
+                "version": [version] * len(top),
+                "rank": list(range(1, len(top) + 1)),
+                "page_id": [e[0] for e in top],
+                "total_view_time": [e[1] for e in top],
+                "unique_users": [e[2] for e in top],
+            }
+        )
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.pages.clear()
+        self.seen.clear()
+        self.version.clear()
+        yield pd.DataFrame(columns=["window_start", "window_end", "gender", "version", "rank", "page_id",
+                                    "total_view_time", "unique_users"])
+
+    def close(self) -> None:
+        pass
+
+
+def live_rankings(
+    views: DataFrame,
+    users: DataFrame,
+    config: LeaderboardConfig = LeaderboardConfig(),
+    grace_s: int | None = None,
+) -> DataFrame:
+    """Streaming rankings re-emitted per micro-batch for every (window, gender) the batch touched.
+
+    views: streaming user_id, page_id, view_time, ts; users: static user_id,
+    gender. Lateness is judged by the window end: a view still counts for
+    each of its windows that ends after the watermark (largest event time
+    minus the grace).
+    """
+    grace = config.default_grace_s if grace_s is None else grace_s
+    watermarked = views.withWatermark("ts", f"{grace} seconds")
+    usable = watermarked.where(
+        F.col("user_id").isNotNull() & F.col("page_id").isNotNull() & F.col("view_time").isNotNull()
+    )
+    joined = usable.join(users.select("user_id", "gender"), "user_id", "inner")
+    windowed = joined.select(
+        F.window("ts", config.size, config.advance).alias("window"), "gender", "page_id", "view_time", "user_id"
+    ).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "gender",
+        "page_id",
+        "view_time",
+        "user_id",
+    )
+    return windowed.groupBy("window_start", "window_end", "gender").transformWithStateInPandas(
+        statefulProcessor=RankingProcessor(config.n),
+        outputStructType=OUTPUT_SCHEMA,
+        outputMode="Update",
+        timeMode="EventTime",
+    )
+
+
+def start_live_rankings(
+    spark, rankings: DataFrame, out: str, checkpoint: str, hold_s: int | None = None, available_now: bool = False
+):
+    """Append every emitted ranking to a Parquet table, one trigger per hold interval."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = rankings.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{hold_s or 60} seconds")
+    return writer.start(out)
