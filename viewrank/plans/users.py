@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewrank.operators import changelog
 from viewrank.session import use_utc
@@ -45,8 +44,3 @@ def segment_sizes(spark: SparkSession, base: str) -> DataFrame:
 def write_users(users: DataFrame, path: str) -> None:
     """Write a user table, one file set per run, replacing what `path` held."""
     users.write.mode("overwrite").parquet(path)
-
-
-def gender_counts(users: DataFrame) -> DataFrame:
-    """Users per gender in a user table."""
-    return users.groupBy("gender").agg(F.count(F.lit(1)).alias("users"))
