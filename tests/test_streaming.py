@@ -42,7 +42,7 @@ def test_lines_stream_restarts_without_loss_or_repeats(spark, small, tmp_path):
     # A rerun with nothing new adds nothing.
     stream = spark.readStream.schema(PAGEVIEW_LINES).option("recursiveFileLookup", "true").parquet(landing)
     lines_stream.start_ingest_lines(spark, stream, out, cp).awaitTermination()
-    assert spark_rows(lines_stream.stored_pageviews(spark, out)) == spark_rows(lines.ingest_pageview_lines(spark, small))
+    assert spark_rows(lines_stream.stored_views(spark, out)) == spark_rows(lines.ingest_pageview_lines(spark, small))
     assert spark_rows(lines_stream.stored_rejects(spark, out)) == spark_rows(lines.pageview_lines_rejects(spark, small))
 
 
@@ -54,7 +54,7 @@ def test_decode_stream_equals_batch(spark, small, tmp_path):
         shutil.copytree(path, f"{landing}/batch-{i}")
         stream = spark.readStream.schema(TOPIC_LOG).option("recursiveFileLookup", "true").parquet(landing)
         decode_stream.start_decode_topics(spark, stream, registry, out, cp).awaitTermination()
-    assert spark_rows(decode_stream.stored(spark, out, "pageviews")) == spark_rows(
+    assert spark_rows(decode_stream.stored(spark, out, "views")) == spark_rows(
         topics.decode_pageview_records(spark, small))
     assert spark_rows(decode_stream.stored(spark, out, "user_changes")) == spark_rows(
         topics.decode_user_records(spark, small))
@@ -107,3 +107,23 @@ def test_users_stream_restarts(spark, odd, tmp_path):
         stream = spark.readStream.schema(USER_UPDATES).option("recursiveFileLookup", "true").parquet(landing)
         user_table.start_users_stream(spark, stream, root, cp).awaitTermination()
     assert spark_rows(user_table.users(spark, root)) == spark_rows(users.users_latest(spark, odd))
+
+
+def test_merge_resumes_after_a_stop_at_any_write(spark, odd, tmp_path, monkeypatch):
+    updates = read_table(spark, odd, "user_updates")
+    want = spark_rows(users.users_latest(spark, odd))
+    write = user_table.storage.write_version
+    for stop in range(3):
+        root, writes = str(tmp_path / f"stop{stop}"), []
+
+        def failing(rows, path, version):
+            if len(writes) == stop:
+                raise RuntimeError("stopped")
+            writes.append(version)
+            write(rows, path, version)
+
+        monkeypatch.setattr(user_table.storage, "write_version", failing)
+        with pytest.raises(RuntimeError):
+            user_table.merge_in_batches(spark, updates, root, 3)
+        monkeypatch.setattr(user_table.storage, "write_version", write)
+        assert spark_rows(user_table.merge_in_batches(spark, updates, root, 3)) == want

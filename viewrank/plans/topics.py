@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.config import LeaderboardConfig
 from viewrank.operators import changelog
 from viewrank.plans.top_pages import rank_pages
-from viewrank.session import checkpoint_root, use_utc
+from viewrank.plans.users import write_users
+from viewrank.session import fresh_dir, use_utc
 from viewrank.sources import topic_log as tl
+from viewrank.sources.topic_log import USERS_TOPIC, VIEWS_TOPIC
 from viewrank.sources.tables import read_table
 
-USERS_TOPIC = "users"
-PAGEVIEWS_TOPIC = "pageviews"
 OUTPUT_SUBJECT = "top-pages-value"
 
 
@@ -24,15 +26,13 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, list[tl.Register
 
 
 def decode_pageview_records(spark: SparkSession, base: str) -> DataFrame:
-    """Typed page views of every decodable page-view record, both schema versions."""
-    records, registry = _inputs(spark, base)
-    return tl.decoded_pageviews(tl.pageview_records(records, registry, PAGEVIEWS_TOPIC))
+    """Store the typed page views of both schema versions and the undecodable records; return the page views."""
+    return decode_job(spark, base, fresh_dir(spark, "view-records"), [VIEWS_TOPIC])["views"]
 
 
 def decode_user_records(spark: SparkSession, base: str) -> DataFrame:
-    """The typed user changelog from the user topic, tombstones included."""
-    records, registry = _inputs(spark, base)
-    return tl.decoded_user_changes(tl.user_records(records, registry, USERS_TOPIC))
+    """Store the typed user changelog, tombstones included, and the undecodable records; return the changelog."""
+    return decode_job(spark, base, fresh_dir(spark, "user-records"), [USERS_TOPIC])["user_changes"]
 
 
 def topic_decode_report(spark: SparkSession, base: str) -> DataFrame:
@@ -53,9 +53,9 @@ def users_from_changes(changes: DataFrame) -> DataFrame:
 
 
 def users_latest_from_topic_log(spark: SparkSession, base: str) -> DataFrame:
-    """Current user table straight from the raw user topic."""
-    records, registry = _inputs(spark, base)
-    return users_from_changes(tl.decoded_user_changes(tl.user_records(records, registry, USERS_TOPIC)))
+    """Decode the raw user topic, quarantine bad records, and write and return the current user table."""
+    root = fresh_dir(spark, "users-from-topic")
+    return write_users(users_from_changes(decode_job(spark, base, root, [USERS_TOPIC])["user_changes"]), f"{root}/users")
 
 
 def encode_users(spark: SparkSession, base: str) -> DataFrame:
@@ -69,33 +69,12 @@ def encode_users(spark: SparkSession, base: str) -> DataFrame:
 def top_pages_from_topic_log(
     spark: SparkSession, base: str, config: LeaderboardConfig = LeaderboardConfig()
 ) -> DataFrame:
-    """Decode both topics, rank top pages per window and gender, and encode the output records.
+    """Decode both topics, quarantine bad records, rank top pages, and store the encoded output records.
 
-    Both topics are classified in one pass over the log, and the classified
-    records are checkpointed to the shared checkpoint folder: users and views
-    are then read from that table, which also keeps the ranking plan small.
-    Returns ``key, rank, value``: the text key of the (window, gender)
-    ranking, the rank, and the framed result record.
+    Returns ``key, rank, value``: the text key of the (window, gender) ranking, the rank,
+    and the framed result record.
     """
-    records, registry = _inputs(spark, base)
-    inputs = [e for e in registry if e.topic in (USERS_TOPIC, PAGEVIEWS_TOPIC)]
-    classified = classify_for_ranking(
-        tl.decode_records(records.where(F.col("topic").isin(USERS_TOPIC, PAGEVIEWS_TOPIC)), inputs)
-    )
-    views = tl.decoded_pageviews(classified.where(F.col("topic") == PAGEVIEWS_TOPIC))
-    users = users_from_changes(tl.decoded_user_changes(classified.where(F.col("topic") == USERS_TOPIC)))
-    rankings = rank_pages(views, users, config)
-    return tl.encode_rankings(rankings, tl.latest_schema(registry, OUTPUT_SUBJECT))
-
-
-def classify_for_ranking(classified: DataFrame) -> DataFrame:
-    """Keep only usable records and cut the lineage with a reliable checkpoint."""
-    checkpoint_root(classified.sparkSession)
-    usable = classified.where(F.col("outcome").isin("ok", "tombstone")).persist()
-    try:
-        return usable.checkpoint(eager=True)
-    finally:
-        usable.unpersist()
+    return top_pages_from_topic_log_job(spark, base, fresh_dir(spark, "top-pages-from-topics"), config)
 
 
 def write_records_by_key(records: DataFrame, path: str) -> None:
@@ -103,27 +82,27 @@ def write_records_by_key(records: DataFrame, path: str) -> None:
     records.repartition("key").sortWithinPartitions("key", "rank").write.mode("overwrite").parquet(path)
 
 
-def decode_job(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
-    """Decode the topic log once: typed page views, the user changelog and the quarantine.
+def decode_job(spark: SparkSession, base: str, out: str, topics: list[str] | None = None) -> dict[str, DataFrame]:
+    """Decode the topics (both, unless named) into typed tables, and set bad records aside.
 
-    The classified records are written once (partitioned by topic and
-    outcome), then each output table is written from them.
+    Writes `views` and `user_changes`, for the topics in question, and `quarantine` under
+    `out`. The few typed columns are stored, not the raw records; only those that cannot be
+    decoded keep their key, value and coordinates.
     """
-    records, registry = _inputs(spark, base)
-    classified = tl.decode_records(records, registry)
-    classified.write.mode("overwrite").partitionBy("topic", "outcome").parquet(f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
-    views = tl.decoded_pageviews(stored.where(F.col("topic") == PAGEVIEWS_TOPIC))
-    users = tl.decoded_user_changes(stored.where(F.col("topic") == USERS_TOPIC))
-    bad = tl.undecodable(stored)
-    views.write.mode("overwrite").parquet(f"{out}/pageviews")
-    users.write.mode("overwrite").parquet(f"{out}/user_changes")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return {
-        "pageviews": spark.read.parquet(f"{out}/pageviews"),
-        "user_changes": spark.read.parquet(f"{out}/user_changes"),
-        "quarantine": spark.read.parquet(f"{out}/quarantine"),
-    }
+    topics = topics or [VIEWS_TOPIC, USERS_TOPIC]
+    use_utc(spark)
+    registry = tl.read_registry(read_table(spark, base, "schema_registry"), topics)
+    records = read_table(spark, base, "topic_log")
+    decoded = {topic: tl.decode_records(records.where(F.col("topic") == topic), [e for e in registry if e.topic == topic]) for topic in topics}
+    tables = {}
+    if VIEWS_TOPIC in topics:
+        tables["views"] = tl.decoded_views(decoded[VIEWS_TOPIC])
+    if USERS_TOPIC in topics:
+        tables["user_changes"] = tl.decoded_user_changes(decoded[USERS_TOPIC])
+    tables["quarantine"] = reduce(DataFrame.unionByName, [tl.undecodable(decoded[topic]) for topic in topics])
+    for name, table in tables.items():
+        table.write.parquet(f"{out}/{name}")
+    return {name: spark.read.schema(table.schema).parquet(f"{out}/{name}") for name, table in tables.items()}
 
 
 def top_pages_from_topic_log_job(
@@ -137,6 +116,6 @@ def top_pages_from_topic_log_job(
     tables = decode_job(spark, base, f"{out}/decoded")
     registry = tl.read_registry(read_table(spark, base, "schema_registry"))
     users = users_from_changes(tables["user_changes"])
-    rankings = rank_pages(tables["pageviews"], users, config)
+    rankings = rank_pages(tables["views"], users, config)
     write_records_by_key(tl.encode_rankings(rankings, tl.latest_schema(registry, OUTPUT_SUBJECT)), f"{out}/records")
     return spark.read.parquet(f"{out}/records")

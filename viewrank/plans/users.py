@@ -7,16 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.operators import changelog
-from viewrank.session import use_utc
+from viewrank.session import fresh_dir, use_utc
 from viewrank.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
 
 
 def users_latest(spark: SparkSession, base: str) -> DataFrame:
-    """Current users: last record per user by offset, tombstones delete."""
+    """Write the current users as a table and return it: last record per user by offset, tombstones delete."""
     use_utc(spark)
-    return changelog.users_latest(read_table(spark, base, "user_updates"))
+    return write_users(changelog.users_latest(read_table(spark, base, "user_updates")), fresh_dir(spark, "users"))
 
 
 def user_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -41,6 +41,7 @@ def segment_sizes(spark: SparkSession, base: str) -> DataFrame:
     return changelog.segment_sizes(updates, *span)
 
 
-def write_users(users: DataFrame, path: str) -> None:
-    """Write a user table, one file set per run, replacing what `path` held."""
-    users.write.mode("overwrite").parquet(path)
+def write_users(users: DataFrame, path: str) -> DataFrame:
+    """Write a user table to the new folder `path` and read it back."""
+    users.write.parquet(path)
+    return users.sparkSession.read.schema(users.schema).parquet(path)

@@ -11,8 +11,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+VIEWS_TABLE = "pageviews"
+
 # Decoded page-view topic export, one row per delivered record.
-PAGEVIEWS = StructType(
+VIEWS = StructType(
     [
         StructField("pageview_id", LongType()),
         StructField("user_id", LongType()),
@@ -68,7 +70,7 @@ SCHEMA_REGISTRY = StructType(
 )
 
 TABLES = {
-    "pageviews": PAGEVIEWS,
+    VIEWS_TABLE: VIEWS,
     "user_updates": USER_UPDATES,
     "topic_log": TOPIC_LOG,
     "pageview_lines": PAGEVIEW_LINES,

@@ -10,8 +10,6 @@ from viewrank.session import fresh_dir, use_utc
 from viewrank.sources import topic_log as tl
 from viewrank.sources.tables import read_stream, read_table
 
-OUTPUTS = ("pageviews", "user_changes", "quarantine")
-
 
 def _batch_path(out: str, table: str, batch_id: int) -> str:
     return f"{out}/{table}/batch={batch_id:012d}"
@@ -23,8 +21,8 @@ def start_decode_topics(
     registry: list[tl.Registered],
     out: str,
     checkpoint: str,
-    pageviews_topic: str = "pageviews",
-    users_topic: str = "users",
+    views_topic: str = tl.VIEWS_TOPIC,
+    users_topic: str = tl.USERS_TOPIC,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Decode every micro-batch once and write page views, user changes and the quarantine.
@@ -37,9 +35,9 @@ def start_decode_topics(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = tl.decode_records(batch, registry).persist()
         try:
-            views = tl.decoded_pageviews(classified.where(F.col("topic") == pageviews_topic))
+            views = tl.decoded_views(classified.where(F.col("topic") == views_topic))
             users = tl.decoded_user_changes(classified.where(F.col("topic") == users_topic))
-            views.write.mode("overwrite").parquet(_batch_path(out, "pageviews", batch_id))
+            views.write.mode("overwrite").parquet(_batch_path(out, "views", batch_id))
             users.write.mode("overwrite").parquet(_batch_path(out, "user_changes", batch_id))
             tl.undecodable(classified).write.mode("overwrite").parquet(_batch_path(out, "quarantine", batch_id))
         finally:
@@ -62,7 +60,7 @@ def decode_topic_stream(spark: SparkSession, base: str) -> DataFrame:
     registry = tl.read_registry(read_table(spark, base, "schema_registry"))
     root = fresh_dir(spark, "decode-topics")
     query = start_decode_topics(
-        spark, read_stream(spark, base, "topic_log", max_files_per_trigger=1), registry, f"{root}/out", f"{root}/checkpoint"
+        spark, read_stream(spark, base, "topic_log"), registry, f"{root}/out", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return stored(spark, f"{root}/out", "pageviews")
+    return stored(spark, f"{root}/out", "views")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewrank.session import fresh_dir, use_utc
-from viewrank.sources.lines import rejected_lines, valid_pageviews, validate_lines
+from viewrank.sources.lines import rejected_lines, valid_views, validate_lines
 from viewrank.sources.tables import read_stream
 
 
@@ -45,8 +45,8 @@ def start_ingest_lines(
     return writer.start(out)
 
 
-def stored_pageviews(spark: SparkSession, out: str) -> DataFrame:
-    return valid_pageviews(spark.read.parquet(out).where(F.col("outcome") == "valid"))
+def stored_views(spark: SparkSession, out: str) -> DataFrame:
+    return valid_views(spark.read.parquet(out).where(F.col("outcome") == "valid"))
 
 
 def stored_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -58,7 +58,7 @@ def ingest_lines_stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = fresh_dir(spark, "ingest-lines")
     query = start_ingest_lines(
-        spark, read_stream(spark, base, "pageview_lines", max_files_per_trigger=1), f"{root}/lines", f"{root}/checkpoint"
+        spark, read_stream(spark, base, "pageview_lines"), f"{root}/lines", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return stored_pageviews(spark, f"{root}/lines")
+    return stored_views(spark, f"{root}/lines")

@@ -5,11 +5,11 @@ deletes included (as tombstones), so applying changes in any batch order
 gives the same table, and a change older than the kept one never wins. The
 user table is the kept rows that are not tombstones.
 
-Every applied batch writes a new committed version of the kept state and of
-the per-partition offsets merged so far. A rerun reads the newest version and
-skips changes at or below those offsets, so nothing is applied twice; a
-streaming run relies on its checkpoint in the same way and uses the batch id
-as the version, so a replayed batch rewrites its own version.
+Every applied batch writes one new committed version of the kept rows. The newest
+change of each source partition is always among them, so the highest kept offsets are
+the progress: table and progress cannot disagree, wherever a run stops. A rerun skips
+changes at or below those offsets. A streaming run relies on its checkpoint and uses the
+batch id as the version, so a replayed batch rewrites its own version.
 """
 
 from __future__ import annotations
@@ -39,10 +39,8 @@ def current_state(spark: SparkSession, root: str) -> tuple[int | None, DataFrame
 
 def merged_offsets(spark: SparkSession, root: str) -> DataFrame:
     """Highest offset merged so far per source partition (one row per partition: small)."""
-    versions = storage.committed_versions(spark, f"{root}/progress")
-    if not versions:
-        return spark.createDataFrame([], "partition int, merged_offset long")
-    return storage.read_version(spark, f"{root}/progress", versions[-1])
+    _, state = current_state(spark, root)
+    return state.groupBy("partition").agg(F.max("offset").alias("merged_offset"))
 
 
 def apply_changes(spark: SparkSession, root: str, changes: DataFrame, version: int) -> None:
@@ -50,13 +48,6 @@ def apply_changes(spark: SparkSession, root: str, changes: DataFrame, version: i
     _, state = current_state(spark, root)
     batch = changes.select(*STATE_COLUMNS)
     kept = changelog.latest_by_key(state.unionByName(batch), "user_id", ["offset"])
-    progress = (
-        merged_offsets(spark, root)
-        .unionByName(batch.groupBy("partition").agg(F.max("offset").alias("merged_offset")))
-        .groupBy("partition")
-        .agg(F.max("merged_offset").alias("merged_offset"))
-    )
-    storage.write_version(progress.coalesce(1), f"{root}/progress", version)
     storage.write_version(kept.select(*STATE_COLUMNS), f"{root}/state", version)
 
 
@@ -121,7 +112,7 @@ def users_latest_stream(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = fresh_dir(spark, "users-stream")
     query = start_users_stream(
-        spark, read_stream(spark, base, "user_updates", max_files_per_trigger=1), f"{root}/table", f"{root}/checkpoint"
+        spark, read_stream(spark, base, "user_updates"), f"{root}/table", f"{root}/checkpoint"
     )
     query.awaitTermination()
     return users(spark, f"{root}/table")
