@@ -128,12 +128,12 @@ class BpeTransducer:
         if waiting:
             yield from self.merged([*(self.inner[b] for b in waiting[:-1]), self.last[waiting[-1]]])
 
-    def _encode_words(self, pieces: list[str]) -> list[np.ndarray]:
+    def _encode_words(self, pieces: list[str]) -> list[bytes]:
         """The ids of pieces without white space."""
         if self.special.keys() & set(pieces):
-            special = {k: np.array([v], np.uint32) for k, v in self.special.items()}
+            special = {k: np.array([v], np.uint32).tobytes() for k, v in self.special.items()}
             return [special[p] if p in special else self._encode_words([p])[0] for p in pieces]
-        return [np.array([t for w in _WORDS.findall(p) for t in self.encode_word(w.encode())], np.uint32) for p in pieces]
+        return [np.array([t for w in _WORDS.findall(p) for t in self.encode_word(w.encode())], np.uint32).tobytes() for p in pieces]
 
     def _prepared(self, text: str) -> str:
         """The text in lower case with one kind of white space."""

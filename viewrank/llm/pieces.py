@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 
 class PieceEncoder:
@@ -18,12 +18,13 @@ class PieceEncoder:
     and frequent pieces stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode = encode
-        self.recent: dict[str, np.ndarray] = {}
-        self.older: dict[str, np.ndarray] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def ids_of(self, pieces: list[str]) -> list[np.ndarray]:
+    def ids_of(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as unsigned 32-bit integers."""
         found = [*map(self.recent.get, pieces)]
         missing = [k for k, ids in enumerate(found) if ids is None]
         for k in missing:
@@ -41,12 +42,12 @@ class PieceEncoder:
         lists = pc.split_pattern(texts, separator)
         coded = lists.flatten().dictionary_encode()
         ids = self.ids_of(coded.dictionary.to_pylist())
-        sizes = np.array([len(i) for i in ids], np.int64)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.cumsum(sizes) - sizes
         which = coded.indices.to_numpy()
         each = sizes[which]
         ends = np.cumsum(each)
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         at = np.repeat(starts[which] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)
         bounds = np.cumsum(np.concatenate(([0], pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))))
         return flat[at], np.concatenate(([0], ends))[bounds]

@@ -51,11 +51,24 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.pieces = PieceEncoder(self._encode)
+        self.special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+        self.pieces = PieceEncoder(self._encode_pieces)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Encode many short pieces as few texts: special tokens between them keep them apart."""
+        if not pieces or not self.special or any(mark in "".join(pieces) for mark in self.special):
+            return [ids.tobytes() for ids in self._encode(pieces)]
+        mark, mark_id = next(iter(self.special.items()))
+        found = []
+        for ids in self._encode([mark.join(pieces[k : k + 1000]) + mark for k in range(0, len(pieces), 1000)]):
+            ends = (4 * np.flatnonzero(ids == mark_id)).tolist()
+            data = ids.tobytes()
+            found += [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+        return found
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
         whole = [bool(t) and _LEFT_WHOLE.search(t) is not None for t in texts]
