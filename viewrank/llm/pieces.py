@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class PieceEncoder:
