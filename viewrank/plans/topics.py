@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewrank.config import LeaderboardConfig
 from viewrank.operators import changelog
+from viewrank.operators.arrival import join_on_arrival, with_arrival
 from viewrank.plans.top_pages import rank_pages
 from viewrank.plans.users import write_users
 from viewrank.session import fresh_dir, use_utc
@@ -32,7 +33,7 @@ def decode_pageview_records(spark: SparkSession, base: str) -> DataFrame:
 
 def decode_user_records(spark: SparkSession, base: str) -> DataFrame:
     """Store the typed user changelog, tombstones included, and the undecodable records; return the changelog."""
-    return decode_job(spark, base, fresh_dir(spark, "user-records"), [USERS_TOPIC])["user_changes"]
+    return decode_job(spark, base, fresh_dir(spark, "user-records"), [USERS_TOPIC])["user_changes"].drop("key")
 
 
 def topic_decode_report(spark: SparkSession, base: str) -> DataFrame:
@@ -58,6 +59,19 @@ def users_latest_from_topic_log(spark: SparkSession, base: str) -> DataFrame:
     return write_users(users_from_changes(decode_job(spark, base, root, [USERS_TOPIC])["user_changes"]), f"{root}/users")
 
 
+def enrich_views_on_arrival(spark: SparkSession, base: str) -> DataFrame:
+    """Store and return each raw page view with the gender its user had when the view arrived.
+
+    Undecodable records go to the quarantine; views of users unknown on arrival are dropped.
+    """
+    root = fresh_dir(spark, "views-with-users")
+    tables = decode_job(spark, base, root)
+    joined = join_on_arrival(with_arrival(tables["views"]), with_arrival(tables["user_changes"]))
+    columns = ["pageview_id", "gender", "page_id", "view_time", "user_id", "ts", "partition", "offset"]
+    joined.select(*columns).write.parquet(f"{root}/joined")
+    return spark.read.parquet(f"{root}/joined")
+
+
 def encode_users(spark: SparkSession, base: str) -> DataFrame:
     """The user changelog as keyed records framed with the latest user schema, copies once."""
     use_utc(spark)
@@ -98,7 +112,7 @@ def decode_job(spark: SparkSession, base: str, out: str, topics: list[str] | Non
     if VIEWS_TOPIC in topics:
         tables["views"] = tl.decoded_views(decoded[VIEWS_TOPIC])
     if USERS_TOPIC in topics:
-        tables["user_changes"] = tl.decoded_user_changes(decoded[USERS_TOPIC])
+        tables["user_changes"] = tl.decoded_user_changes(decoded[USERS_TOPIC], keyed=True)
     tables["quarantine"] = reduce(DataFrame.unionByName, [tl.undecodable(decoded[topic]) for topic in topics])
     for name, table in tables.items():
         table.write.parquet(f"{out}/{name}")
