@@ -84,9 +84,20 @@ def test_merge_batches_and_reruns_do_not_change_result(spark, odd, tmp_path):
     for batches in (1, 3, 7):
         root = str(tmp_path / f"b{batches}")
         assert spark_rows(user_table.merge_in_batches(spark, updates, root, batches)) == want
-        before = user_table.storage.committed_versions(spark, f"{root}/state")
+        before = user_table.bucket_versions(spark, root)
         assert spark_rows(user_table.merge_in_batches(spark, updates, root, batches)) == want
-        assert user_table.storage.committed_versions(spark, f"{root}/state") == before
+        assert user_table.bucket_versions(spark, root) == before
+
+
+def test_small_batch_leaves_other_buckets_alone(spark, odd, tmp_path):
+    updates, root = read_table(spark, odd, "user_updates"), str(tmp_path / "table")
+    user_table.apply_changes(spark, root, updates, 0)
+    before = user_table.bucket_versions(spark, root)
+    one = updates.where(F.col("gender").isNotNull()).limit(1).withColumn("offset", F.lit(10**9)).withColumn("gender", F.lit("changed"))
+    user_table.apply_changes(spark, root, one, 1)
+    after = user_table.bucket_versions(spark, root)
+    assert len(before) > 1 and sum(after[bucket] != before[bucket] for bucket in before) == 1
+    assert user_table.users(spark, root).where("gender = 'changed'").count() == 1
 
 
 def test_merge_order_does_not_matter(spark, odd, tmp_path):
@@ -109,7 +120,8 @@ def test_users_stream_restarts(spark, odd, tmp_path):
     assert spark_rows(user_table.users(spark, root)) == spark_rows(users.users_latest(spark, odd))
 
 
-def test_merge_resumes_after_a_stop_at_any_write(spark, odd, tmp_path, monkeypatch):
+def test_merge_resumes_after_a_stop_at_any_batch(spark, odd, tmp_path, monkeypatch):
+    """A stop before a batch's commit leaves its buckets written but unused."""
     updates = read_table(spark, odd, "user_updates")
     want = spark_rows(users.users_latest(spark, odd))
     write = user_table.storage.write_version
