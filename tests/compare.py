@@ -20,7 +20,7 @@ def duck_views(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and pd.isna(v):
         return None

@@ -45,6 +45,13 @@ def test_rate_limited_rankings_match_sql(spark, request, which):
     assert assert_same_as_sql(df, duck_views(base), reference_sql("top_pages_updates")) > 0
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_running_page_totals_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    df = top_pages.running_page_totals(spark, base)
+    assert assert_same_as_sql(df, duck_views(base), reference_sql("running_page_totals")) > 0
+
+
 def test_last_emission_is_the_final_ranking(spark, small):
     from pyspark.sql import functions as F
 

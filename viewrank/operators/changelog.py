@@ -19,8 +19,12 @@ DAY_SECONDS = 86400
 
 
 def drop_copies(df: DataFrame, coords: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Keep one row of each delivered record; rows with equal coordinates are copies."""
-    return df.dropDuplicates(list(coords))
+    """Keep one row of each delivered record; rows with equal coordinates are copies.
+
+    Copies agree in every column. Grouping by numbers first and by the rest as well leaves
+    no text to carry along, which Spark would have to sort for.
+    """
+    return df.dropDuplicates([*coords, *[c for c in df.columns if c not in coords]])
 
 
 def latest_by_key(
