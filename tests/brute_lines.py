@@ -10,15 +10,12 @@ TS = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{
 NUMBERS = ["pageview_id", "view_time", "user_id", "page_id"]
 
 
-class _Repeated(Exception):
-    pass
+class _Object(dict):
+    """A parsed object that remembers its names as written, repeated ones too."""
 
-
-def _no_repeats(pairs):
-    names = [k for k, _ in pairs]
-    if len(set(names)) != len(names):
-        raise _Repeated()
-    return dict(pairs)
+    def __init__(self, pairs):
+        super().__init__(pairs)
+        self.names = [name for name, _ in pairs]
 
 
 def _reject_constant(_):
@@ -32,10 +29,10 @@ def judge(line: str):
     if s == "":
         return "blank", None
     try:
-        obj = json.loads(s, object_pairs_hook=_no_repeats, parse_constant=_reject_constant)
-    except (ValueError, _Repeated):
+        obj = json.loads(s, object_pairs_hook=_Object, parse_constant=_reject_constant)
+    except ValueError:
         return "not_json", None
-    if not isinstance(obj, dict):
+    if not isinstance(obj, _Object) or any(obj.names.count(k) > 1 for k in NUMBERS + ["ts"]):
         return "not_json", None
     if any(obj.get(k) is None for k in NUMBERS + ["ts"]):
         return "missing_field", None

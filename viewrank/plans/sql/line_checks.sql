@@ -5,12 +5,17 @@ prepared AS (
               ' ' || chr(9) || chr(13) || chr(10)) AS t
   FROM pageview_lines
 ),
+named AS (
+  SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT'
+                 THEN [k FOR k IN json_keys(t) IF k IN ('pageview_id', 'view_time', 'user_id', 'page_id', 'ts')] END AS required
+  FROM prepared
+),
 judged AS (
   SELECT *,
     CASE
       WHEN t = '' THEN 'blank'
       WHEN NOT json_valid(t) OR json_type(t) <> 'OBJECT'
-           OR len(json_keys(t)) <> len(list_distinct(json_keys(t))) THEN 'not_json'
+           OR len(required) <> len(list_distinct(required)) THEN 'not_json'
       WHEN coalesce(json_type(t, '$.pageview_id'), 'NULL') = 'NULL'
            OR coalesce(json_type(t, '$.view_time'), 'NULL') = 'NULL'
            OR coalesce(json_type(t, '$.user_id'), 'NULL') = 'NULL'
@@ -26,5 +31,5 @@ judged AS (
                  '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})')
            OR try_cast(t ->> '$.ts' AS TIMESTAMPTZ) IS NULL THEN 'bad_ts'
     END AS reason
-  FROM prepared
+  FROM named
 )
