@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_same_as_sql, duck_views
@@ -61,3 +63,17 @@ def test_last_emission_is_the_final_ranking(spark, small):
     last = emitted.groupBy("window_start", "gender").agg(F.max("emitted_at").alias("emitted_at"))
     final = emitted.join(last, ["window_start", "gender", "emitted_at"], "left_semi").drop("emitted_at")
     assert spark_rows(final.select(*top_pages.RANKING_COLUMNS)) == spark_rows(top_pages.top_pages(spark, small))
+
+
+def test_late_views_count_only_in_open_windows(spark, tmp_path):
+    """A view that arrives 140 s behind its partition misses the windows that ended over 100 s ago. All rows are made up."""
+    start = dt.datetime(2024, 3, 9)
+    views = [(1, 1, 0, 0), (2, 2, 205, 1), (3, 3, 65, 2), (3, 3, 65, 2)]
+    rows = [(i, 7, page, 1000, start + dt.timedelta(seconds=s), 0, offset) for i, page, s, offset in views]
+    schema = "pageview_id long, user_id long, page_id long, view_time long, ts timestamp, partition int, offset long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/pageviews.parquet")
+    users = spark.createDataFrame([(7, "MALE", start, 0, 0)], "user_id long, gender string, ts timestamp, partition int, offset long")
+    users.write.parquet(f"{tmp_path}/user_updates.parquet")
+
+    got = top_pages.top_pages_on_time(spark, str(tmp_path), grace_s=100).where("page_id = 3").collect()
+    assert {(int((r.window_start - start).total_seconds()), r.total_view_time, r.unique_users) for r in got} == {(50, 1000, 1), (60, 1000, 1)}
