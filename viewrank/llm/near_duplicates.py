@@ -184,7 +184,10 @@ def join_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents with the smallest id of their class, with their columns. Rows without an id stay."""
+    """The documents with the smallest id of their class, with their columns.
+
+    Rows without an id stay. Ids are taken to be unique: rows that share one stay or go together.
+    """
     found = join_near_duplicates(docs, similarity).where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
