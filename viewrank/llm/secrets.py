@@ -11,6 +11,9 @@ Three kinds are reported wherever they stand: a value assigned to a name such as
 An identifier counts if a secret starts within the same scope (SCOPE characters),
 an opaque string if an identifier does, an endpoint if both do. Scopes are joined as
 intervals in one sorted pass over the few candidates of a document, so no pairs arise.
+Each kind is sought on its own, so the parts that an address holds are found as well.
+The value of an identifier is not a secret that completes it, however long it is. In
+the host and path of an address, a slash ends an opaque string; elsewhere it is part of it.
 
 Positions count characters (code points), the end is exclusive. A null or empty text
 has no spans. Repeated rows each get the same result. Only Spark's own functions run.
@@ -27,8 +30,22 @@ _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 _ACCESS = r"AKIA[A-Z0-9]+"
 _HEX = r"[0-9a-f]{24,}"  # the same spans as runs of any length of which the short ones are dropped
 _IDENTIFIER = r"""(?i:client|account|tenant|user|key)_?(?i:id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9-]{6,}"""
-_OPAQUE = r"(?<![A-Za-z0-9+/])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}={0,2}"
-_ENDPOINT = r"""https?://[^\s"'<>]+"""
+_MIXED = r"(?<![A-Za-z0-9{0}])(?=[A-Z0-9{0}]*[a-z])(?=[a-z0-9{0}]*[A-Z])(?=[A-Za-z{0}]*[0-9])[A-Za-z0-9{0}]{{32,}}={{0,2}}"
+_OPAQUE = _MIXED.format("+/")
+_SEGMENT = _MIXED.format("+")
+_ENDPOINT = r"""(https?://(?=[^\s"'<>])[^\s"'<>?#;=&,]*)[^\s"'<>]*"""  # the group is scheme, host and path
+
+# Kind and pattern of each search.
+_SEARCHES = {
+    "assign": ("assign", _ASSIGN),
+    "access": ("access", _ACCESS),
+    "hex": ("hex", _HEX),
+    "identifier": ("identifier", _IDENTIFIER),
+    "opaque": ("opaque", _OPAQUE),
+    "segment": ("opaque", _SEGMENT),
+    "endpoint": ("endpoint", _ENDPOINT),
+}
+_GROUPED = ("assign", "endpoint")  # searches whose pattern has a group
 
 _SHORTEST = {"assign": 6, "access": 20}  # characters of the value; shorter matches are dropped
 
@@ -45,46 +62,46 @@ def _pieces(pattern: str) -> Column:
     return F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{pattern})"), F.lit(0))
 
 
-def _measured(pieces: Column, pattern: str, kind: Column | None = None, name: str = "") -> Column:
-    """Length of each piece, and length and kind of the match at its end."""
+def _measured(pieces: Column, pattern: str, grouped: bool) -> Column:
+    """Length of each piece, of the match at its end, and of the match's group (all of it, if it has none)."""
 
     def one(piece: Column) -> Column:
         match = F.regexp_extract(piece, f"(?:{pattern})$", 0)
-        value = F.regexp_extract(piece, f"(?:{pattern})$", 1) if name == "assign" else match
-        if name:
-            found = F.lit(name)
-        else:
-            found = F.when(match.startswith("http"), "endpoint").when(match.rlike(f"^(?:{_IDENTIFIER})$"), "identifier").otherwise("opaque")
-        return F.struct(F.length(piece).alias("step"), F.length(match).alias("size"), F.length(value).alias("told"), found.alias("kind"))
+        value = F.regexp_extract(piece, f"(?:{pattern})$", 1) if grouped else match
+        return F.struct(F.length(piece).alias("step"), F.length(match).alias("size"), F.length(value).alias("told"))
 
     return F.transform(pieces, one)
 
 
 def find_parts(docs: DataFrame) -> DataFrame:
     """All spans that could be part of a credential: doc_id, text_hash, kind, start, end; repeated rows once."""
-    weak = f"{_IDENTIFIER}|{_ENDPOINT}|{_OPAQUE}"
-    searches = {"assign": (_ASSIGN, "assign"), "access": (_ACCESS, "access"), "hex": (_HEX, "hex"), "weak": (weak, "")}
     found = F.array(
         *[
-            F.struct(F.lit(search).alias("search"), _measured(_pieces(pattern), pattern, name=name).alias("matches"))
-            for search, (pattern, name) in searches.items()
+            F.struct(F.lit(search).alias("search"), F.lit(kind).alias("kind"), _measured(_pieces(pattern), pattern, search in _GROUPED).alias("matches"))
+            for search, (kind, pattern) in _SEARCHES.items()
         ]
     )
     key = ["doc_id", "text_hash"]
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(found).alias("found"))
-    rows = rows.select(*key, "found.search", F.posexplode("found.matches").alias("turn", "match"))
+    rows = rows.select(*key, "found.search", "found.kind", F.posexplode("found.matches").alias("turn", "match"))
     rows = rows.repartition(*key).dropDuplicates([*key, "search", "turn"])
     so_far = Window.partitionBy(*key, "search").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum("match.step").over(so_far)
-    parts = rows.select(*key, "match.kind", "match.told", (end - F.col("match.size")).alias("start"), end.alias("end"))
+    parts = rows.select(*key, "search", "kind", "match.told", (end - F.col("match.size")).alias("start"), end.alias("end"))
     for kind, least in _SHORTEST.items():
         parts = parts.where((F.col("kind") != kind) | (F.col("told") >= least))
-    return parts.drop("told")
+    path_end = F.max(F.when(F.col("kind") == "endpoint", F.col("start") + F.col("told"))).over(Window.partitionBy(*key).orderBy("start"))
+    parts = parts.withColumn("in_path", F.coalesce(F.col("start") < path_end, F.lit(False)))
+    parts = parts.where((F.col("kind") != "opaque") | ((F.col("search") == "segment") == F.col("in_path")))
+    return parts.drop("search", "told", "in_path")
 
 
 def link_parts(parts: DataFrame) -> DataFrame:
     """Drop the weak parts that have no complement within their scope."""
-    role = F.coalesce(*[F.when(F.col("kind") == kind, role) for kind, role in _ROLES.items()])
+    identified = F.max(F.when(F.col("kind") == "identifier", F.col("end"))).over(Window.partitionBy("doc_id", "text_hash").orderBy("start"))
+    is_value = F.col("kind").isin("hex", "opaque") & F.coalesce(F.col("start") < identified, F.lit(False))
+    parts = parts.withColumn("is_value", is_value).where((F.col("kind") != "opaque") | ~F.col("is_value"))
+    role = F.coalesce(*[F.when((F.col("kind") == kind) & ~F.col("is_value"), role) for kind, role in _ROLES.items()])
     ordered = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end", "kind")
 
     def near(wanted: str) -> Column:
@@ -103,7 +120,7 @@ def link_parts(parts: DataFrame) -> DataFrame:
         | ((kind == "opaque") & F.col("by_identifier"))
         | ((kind == "endpoint") & F.col("by_secret") & F.col("by_identifier"))
     )
-    return found.where(whole).drop("by_secret", "by_identifier")
+    return found.where(whole).drop("by_secret", "by_identifier", "is_value")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
