@@ -8,9 +8,10 @@ Three kinds are reported wherever they stand: a value assigned to a name such as
 - `opaque`: a long mixed string that could be a secret key,
 - `endpoint`: a web address.
 
-An identifier counts if a secret starts within the same scope (SCOPE characters),
-an opaque string if an identifier does, an endpoint if both do. Scopes are joined as
-intervals in one sorted pass over the few candidates of a document, so no pairs arise.
+An identifier counts if a secret is in its scope (they overlap, or at most SCOPE
+characters lie between them), an opaque string if an identifier is, an endpoint if
+both are. Scopes are joined as intervals in one sorted pass over the few candidates
+of a document, so no pairs arise.
 Each kind is sought on its own, so the parts that an address holds are found as well.
 The value of an identifier is not a secret that completes it, however long it is. In
 the host and path of an address, a slash ends an opaque string; elsewhere it is part of it.
@@ -103,14 +104,12 @@ def link_parts(parts: DataFrame) -> DataFrame:
     parts = parts.withColumn("is_value", is_value).where((F.col("kind") != "opaque") | ~F.col("is_value"))
     role = F.coalesce(*[F.when((F.col("kind") == kind) & ~F.col("is_value"), role) for kind, role in _ROLES.items()])
     ordered = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end", "kind")
+    backwards = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("start"), F.desc("end"), F.desc("kind"))
 
     def near(wanted: str) -> Column:
-        at = F.when(role == wanted, F.col("start"))
-        before = F.last(at, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-        after = F.last(at, ignorenulls=True).over(
-            Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("start"), F.desc("end"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
-        )
-        return F.coalesce(F.col("start") - before <= SCOPE, F.lit(False)) | F.coalesce(after - F.col("start") <= SCOPE, F.lit(False))
+        before = F.max(F.when(role == wanted, F.col("end"))).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+        after = F.min(F.when(role == wanted, F.col("start"))).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+        return F.coalesce(F.col("start") - before <= SCOPE, F.lit(False)) | F.coalesce(after - F.col("end") <= SCOPE, F.lit(False))
 
     found = parts.withColumns({"by_secret": near("secret"), "by_identifier": near("identifier")})
     kind = F.col("kind")
