@@ -29,8 +29,8 @@ BUCKET_BITS = 12
 CENTROIDS = 4
 UNKNOWN = "und"
 
-# Bounds of the training sample: labelled rows, and characters of a text.
-SAMPLE_ROWS = 3000
+# Bounds of the training sample: labelled rows of each language, and characters read of a text.
+SAMPLE_ROWS = 1000
 SAMPLE_CHARS = 20_000
 
 _ASCII_LETTER = re.compile("[A-Za-z]")
@@ -122,11 +122,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return columns.mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
-def document_languages(spark: SparkSession, base: str) -> DataFrame:
-    """Language of all documents under `base`, learned without the held-out ones (fold 1 of 3)."""
+def document_languages(spark: SparkSession, base: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Language of all documents under `base`, learned without the held-out ones (fold 1 of 3).
+
+    The model learns from at most `sample_rows` documents of each language, however rare
+    it is. The driver holds them: 16 KB each, and their texts.
+    """
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    learn = docs.where((fold_of("doc_id", 3) != 1) & F.col("lang").isNotNull())
-    ids = learn.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    sample = labelled_sample(learn.join(F.broadcast(ids), "doc_id", "left_semi"), "lang", SAMPLE_ROWS, SAMPLE_CHARS)
+    learn = docs.where((fold_of("doc_id", 3) != 1) & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    texts = learn.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    sample = labelled_sample(texts, learn, "lang", sample_rows)
     found = identify_languages(docs, train(sample))
     return found.select("doc_id", (fold_of("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "rejected")

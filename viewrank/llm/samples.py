@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, most: int, longest: int) -> list[tuple[bytes, object]]:
-    """Texts and labels of at most `most` rows with a text of at most `longest` characters.
+def _first_of_each(rows: DataFrame, label: str, each: int) -> DataFrame:
+    """At most `each` rows of every label, in the order of a hash of their id."""
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return rows.withColumn("place", place).where(F.col("place") <= each).drop("place")
 
-    Rows are taken in the order of a hash of their id, so the choice is random but
-    stable. Rows without a text or a label are not used.
+
+def labelled_sample(texts: DataFrame, marks: DataFrame, label: str, each: int) -> list[tuple[bytes, object]]:
+    """Texts and labels of at most `each` documents of every label, so that rare labels are in the sample too.
+
+    `texts` has doc_id and text, `marks` doc_id and label of the documents to draw from.
+    They are drawn in the order of a hash of their id, so the choice is random but
+    stable. Up to 1,000 a label, Spark cuts the draw in each task, before the shuffle.
     """
-    fit = rows.where(F.col("text").isNotNull() & F.col(label).isNotNull() & (F.length("text") <= longest))
-    chosen = fit.select(F.xxhash64("doc_id").alias("at"), "doc_id", "text", label).orderBy("at", "doc_id", "text", label).limit(most)
-    return [(row["text"].encode(), row[label]) for row in chosen.collect()]
+    drawn = _first_of_each(marks.select("doc_id", label), label, each).distinct()
+    chosen = _first_of_each(texts.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), label, each)
+    return [(row["text"].encode(), row[label]) for row in chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "text", label).collect()]

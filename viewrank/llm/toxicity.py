@@ -6,7 +6,9 @@ n-grams have learned vectors; their mean goes into a linear softmax with the two
 share most n-grams with the right ones and so get similar vectors. A text is as
 toxic as its worst passage, however long it is: while training, only the passage
 of a toxic text that scores highest counts as toxic. At last, a logistic curve
-over the margins of the three worst passages turns them into a probability.
+over the margins of the three worst passages turns them into a probability. The
+sample has as many rows of each class as its bound allows; in the curve, a row
+counts for all labelled rows that it stands for, so scores keep to the true shares.
 
 A null or empty text, or one without words, has the score of a passage without
 n-grams. Repeated rows each get their score. If no labelled rows exist, or only
@@ -33,8 +35,8 @@ PASSAGE_WORDS = 3
 WORST_PASSAGES = 3
 TOXIC_FROM = 0.3
 
-# Bounds of the training sample: labelled rows, and characters of a text.
-SAMPLE_ROWS = 3000
+# Bounds of the training sample: labelled rows of each class, and characters of a text.
+SAMPLE_ROWS = 1000
 SAMPLE_CHARS = 20_000
 
 
@@ -100,18 +102,21 @@ def _training_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return buckets, np.searchsorted(at[order], cuts), owner
 
 
-def train(rows: list[tuple[bytes, int]], rounds: int = 8, rate: float = 0.5, seed: int = 7) -> ToxicityModel:
-    """Fit n-gram vectors, softmax and curve on (text, label) rows; label 1 is toxic."""
+def train(rows: list[tuple[bytes, int]], rounds: int = 8, rate: float = 0.5, seed: int = 7, totals: dict[int, int] | None = None) -> ToxicityModel:
+    """Fit n-gram vectors, softmax and curve on (text, label) rows; label 1 is toxic.
+
+    `totals` has the number of rows of each label that the given ones were drawn from.
+    """
     labels = np.array([int(y) for _, y in rows], np.int64)
     share = float(labels.mean()) if len(labels) else 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 0.0, np.zeros(WORST_PASSAGES), float(np.log((share + 1e-9) / (1 - share + 1e-9))))
     rng = np.random.default_rng(seed)
-    clean, toxic = np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)
-    used = np.concatenate([toxic, clean[: 3 * len(toxic)]])  # clean rows far outnumber toxic ones in passages anyway
-    buckets, cuts, owner = _training_rows([rows[i][0] for i in used])
+    drawn = np.bincount(labels, minlength=2)
+    copies = 8 * max(1, int(drawn[0] // drawn[1]))  # of a toxic text's worst passage, as clean passages far outnumber them
+    buckets, cuts, owner = _training_rows([text for text, _ in rows])
     known = np.flatnonzero((owner >= 0) & (np.diff(cuts) > 0))
-    is_toxic = labels[used][owner] == 1
+    is_toxic = labels[owner] == 1
 
     vectors = rng.normal(0, 0.1, (DIMENSIONS, 1 << BUCKET_BITS))
     weights = rng.normal(0, 0.1, (DIMENSIONS, 2))
@@ -128,7 +133,7 @@ def train(rows: list[tuple[bytes, int]], rounds: int = 8, rate: float = 0.5, see
         if turn:
             ranked = known[np.lexsort((-margin[known], owner[known]))]
             best = ranked[np.unique(owner[ranked], return_index=True)[1]]
-            chosen = np.concatenate([known[~is_toxic[known]], np.repeat(best[is_toxic[best]], 8)])
+            chosen = np.concatenate([known[~is_toxic[known]], np.repeat(best[is_toxic[best]], copies)])
         rng.shuffle(chosen := chosen.copy())
         for part in np.array_split(chosen, max(1, len(chosen) // 2000)):
             sizes = cuts[part + 1] - cuts[part]
@@ -149,19 +154,21 @@ def train(rows: list[tuple[bytes, int]], rounds: int = 8, rate: float = 0.5, see
         margin = np.diff(sums[cuts]) / np.maximum(np.diff(cuts), 1)
     model = ToxicityModel(each.astype(np.float32), float(bias[1] - bias[0]), np.zeros(WORST_PASSAGES), 0.0)
     worst = np.concatenate([model.worst_passages([t for t, _ in rows[k : k + 500]]) for k in range(0, len(rows), 500)])
-    model.slopes, model.offset = logistic_curve(worst, labels)
+    stands_for = np.array([max(1.0, (totals or {}).get(k, 0) / drawn[k]) for k in (0, 1)])
+    model.slopes, model.offset = logistic_curve(worst, labels, stands_for[labels])
     return model
 
 
-def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Slopes (one a column, not negative) and offset of the logistic curve that fits 0/1 labels best, by damped Newton steps."""
-    centre, spread = x.mean(0), x.std(0) + 1e-9
+def logistic_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes (one a column, not negative) and offset of the logistic curve that fits weighted 0/1 labels best, by damped Newton steps."""
+    centre = np.average(x, 0, weight)
+    spread = np.sqrt(np.average((x - centre) ** 2, 0, weight)) + 1e-9
     z = np.column_stack([(x - centre) / spread, np.ones(len(x))])
     w = np.zeros(z.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        grown = (z * (p * (1 - p))[:, None]).T @ z + np.eye(len(w))
-        w -= np.clip(np.linalg.solve(grown, z.T @ (p - y) + w), -2, 2)
+        grown = (z * (weight * p * (1 - p))[:, None]).T @ z + np.eye(len(w))
+        w -= np.clip(np.linalg.solve(grown, z.T @ (weight * (p - y)) + w), -2, 2)
         w[:-1] = np.maximum(w[:-1], 0)
     slopes = w[:-1] / spread
     return slopes, float(w[-1] - slopes @ centre)
@@ -190,14 +197,14 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC
     return docs.mapInArrow(run, docs.schema)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from=None) -> ToxicityModel:
-    """Train on a bounded sample of the labelled documents for which the condition `learn_from` on doc_id holds."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from=None, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Train on at most `sample_rows` labelled documents of each class for which the condition `learn_from` on doc_id holds."""
     marks = labels.select("doc_id", "toxic").where(F.col("toxic").isNotNull())
     if learn_from is not None:
         marks = marks.where(learn_from)
-    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE_ROWS)
-    texts = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id")  # at most SAMPLE_ROWS ids
-    return train(labelled_sample(texts, "toxic", SAMPLE_ROWS, SAMPLE_CHARS))
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+    sample = labelled_sample(texts, texts.select("doc_id").join(marks, "doc_id"), "toxic", sample_rows)
+    return train(sample, totals={int(row["toxic"]): row["count"] for row in marks.groupBy("toxic").count().collect()})
 
 
 def fold_of(doc_id: str, folds: int):
