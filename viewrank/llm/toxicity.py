@@ -35,9 +35,14 @@ PASSAGE_WORDS = 3
 WORST_PASSAGES = 3
 TOXIC_FROM = 0.3
 
-# Bounds of the training sample: labelled rows of each class, and characters of a text.
+# Bounds of the training sample: labelled rows of each class, characters of a text, and characters of a class.
 SAMPLE_ROWS = 1000
 SAMPLE_CHARS = 20_000
+SAMPLE_CLASS_CHARS = 4_000_000
+
+# What is expanded into n-grams at once while training, and passages whose n-grams are summed at once.
+_SLICE_BYTES = 1 << 19
+_SLICE_PASSAGES = 1 << 16
 
 
 @dataclass
@@ -90,16 +95,38 @@ def passages(folded: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(([0], first[begins] - 1, [len(folded)])), np.concatenate(([-1], owner[begins]))
 
 
+def _slices(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in parts of bounded size, each with the number of its first text."""
+    part = np.cumsum([len(t) for t in texts]) // _SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return ((a, texts[a:b]) for a, b in zip(cuts, cuts[1:]))
+
+
 def _training_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """N-gram buckets of all passages, passage by passage, where each passage starts, and the text of each."""
-    data, starts = joined_bytes(texts)
-    folded = WORD_BYTES[data]
-    cuts, owner = passages(folded, starts)
-    found = [*subwords(folded)]
-    at = np.concatenate([a for a, _ in found])
-    order = np.argsort(at, kind="stable")
-    buckets = np.concatenate([b for _, b in found])[order].astype(np.int32)
-    return buckets, np.searchsorted(at[order], cuts), owner
+    buckets, cuts, owners, done = [], [], [], 0
+    for begin, part in _slices(texts):
+        data, starts = joined_bytes(part)
+        folded = WORD_BYTES[data]
+        edges, owner = passages(folded, starts)
+        found = [*subwords(folded)]
+        at = np.concatenate([a for a, _ in found]).astype(np.int32)
+        order = np.argsort(at, kind="stable")
+        buckets.append(np.concatenate([b.astype(np.int32) for _, b in found])[order])
+        cuts.append(np.searchsorted(at[order], edges[:-1]) + done)
+        owners.append(np.where(owner < 0, -1, owner + begin))
+        done += len(at)
+    return np.concatenate(buckets), np.concatenate([*cuts, [done]]), np.concatenate(owners)
+
+
+def _passage_margins(each: np.ndarray, buckets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The mean margin of the n-grams of each passage."""
+    margin = np.zeros(len(cuts) - 1)
+    for k in range(0, len(margin), _SLICE_PASSAGES):
+        edges = cuts[k : k + _SLICE_PASSAGES + 1]
+        sums = np.concatenate(([0.0], np.cumsum(each[buckets[edges[0] : edges[-1]]])))
+        margin[k : k + _SLICE_PASSAGES] = np.diff(sums[edges - edges[0]]) / np.maximum(np.diff(edges), 1)
+    return margin
 
 
 def train(rows: list[tuple[bytes, int]], rounds: int = 8, rate: float = 0.5, seed: int = 7, totals: dict[int, int] | None = None) -> ToxicityModel:
@@ -150,10 +177,9 @@ def train(rows: list[tuple[bytes, int]], rounds: int = 8, rate: float = 0.5, see
             for v, seen, slope in zip(vectors, seen_v, back.T):
                 step(v, seen, np.bincount(ids, slope[row], len(v)))
         each = (weights[:, 1] - weights[:, 0]) @ vectors
-        sums = np.concatenate(([0.0], np.cumsum(each[buckets])))
-        margin = np.diff(sums[cuts]) / np.maximum(np.diff(cuts), 1)
+        margin = _passage_margins(each, buckets, cuts)
     model = ToxicityModel(each.astype(np.float32), float(bias[1] - bias[0]), np.zeros(WORST_PASSAGES), 0.0)
-    worst = np.concatenate([model.worst_passages([t for t, _ in rows[k : k + 500]]) for k in range(0, len(rows), 500)])
+    worst = np.concatenate([model.worst_passages(part) for _, part in _slices([text for text, _ in rows])])
     stands_for = np.array([max(1.0, (totals or {}).get(k, 0) / drawn[k]) for k in (0, 1)])
     model.slopes, model.offset = logistic_curve(worst, labels, stands_for[labels])
     return model
@@ -203,7 +229,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from=None, sample_row
     if learn_from is not None:
         marks = marks.where(learn_from)
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    sample = labelled_sample(texts, texts.select("doc_id").join(marks, "doc_id"), "toxic", sample_rows)
+    sample = labelled_sample(texts, texts.select("doc_id").join(marks, "doc_id"), "toxic", sample_rows, SAMPLE_CLASS_CHARS)
     return train(sample, totals={int(row["toxic"]): row["count"] for row in marks.groupBy("toxic").count().collect()})
 
 
