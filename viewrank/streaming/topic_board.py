@@ -6,14 +6,21 @@ ranked again from the kept tables and emitted whole. A window is touched by a ne
 by a user record that reaches the job after views that arrived later than the record did.
 So neither restarts nor batch boundaries change the last rankings.
 
-Under the job's folder: `views`, `user_changes`, `quarantine`, `records` (the output),
-`emitted` (the windows ranked) and `reached` (arrival per topic partition), each with one
-folder per batch. `reached` is written last: a batch that has it is done, and any other is
-written again from the start.
+Under the job's folder: `user_changes`, `quarantine`, `records` (the output), `emitted`
+(the windows ranked) and `reached` (arrival per topic partition), each with one folder per
+batch, and `views`, with one per event hour and batch. `reached` is written last: a batch
+that has it is done, and any other is written again from the start.
+
+A batch reads only the event hours that it can change, however long the job has run. A view
+counts only in windows that end later than its arrival minus the grace. So a user record
+that arrives at A concerns no view from before A minus the grace and the window size, and
+an hour before that is closed to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +35,7 @@ from viewrank.sources import topic_log as tl
 from viewrank.sources.tables import read_stream, read_table
 from viewrank.streaming import storage
 
+VIEW_ROWS = "user_id long, page_id long, view_time long, ts timestamp, partition int, offset long, arrival timestamp"
 REACHED = "topic string, partition int, reached timestamp"
 
 
@@ -41,6 +49,10 @@ class TopicBoard:
         """All rows of a table; `version` tells the batch that wrote them."""
         return self.spark.read.parquet(f"{self.root}/{table}")
 
+    def views(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """The stored views of the wanted event hours."""
+        return storage.read_hours(self.spark, f"{self.root}/views", VIEW_ROWS, wanted)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done = storage.committed_versions(self.spark, f"{self.root}/reached")
         if batch_id in done:
@@ -48,25 +60,29 @@ class TopicBoard:
         reached = self.spark.createDataFrame([], REACHED)
         if done:
             reached = storage.read_version(self.spark, f"{self.root}/reached", done[-1])
-        self._store(batch, batch_id, reached)
-        self._emit(batch_id)
+        hours = self._store(batch, batch_id, reached)
+        fresh = self.views(hours.__contains__).where(F.col("version") == batch_id)
+        changes = storage.read_version(self.spark, f"{self.root}/user_changes", batch_id)
+        self._emit(batch_id, fresh, changes)
         now = [
-            self.kept(table).where(F.col("version") == batch_id).groupBy("partition").agg(F.max("arrival").alias("reached"))
-            .select(F.lit(topic).alias("topic"), "partition", "reached")
-            for table, topic in (("views", tl.VIEWS_TOPIC), ("user_changes", tl.USERS_TOPIC))
+            rows.groupBy("partition").agg(F.max("arrival").alias("reached")).select(F.lit(topic).alias("topic"), "partition", "reached")
+            for rows, topic in ((fresh, tl.VIEWS_TOPIC), (changes, tl.USERS_TOPIC))
         ]
         latest = reached.unionByName(now[0]).unionByName(now[1]).groupBy("topic", "partition").agg(F.max("reached").alias("reached"))
         storage.write_version(latest.coalesce(1), f"{self.root}/reached", batch_id)
 
-    def _store(self, batch: DataFrame, batch_id: int, reached: DataFrame) -> None:
+    def _store(self, batch: DataFrame, batch_id: int, reached: DataFrame) -> set[int]:
+        """Write the decoded batch; returns the event hours of its views."""
         classified = tl.decode_records(batch, self.registry).persist()
         try:
             views = tl.decoded_views(classified.where(F.col("topic") == tl.VIEWS_TOPIC))
             changes = tl.decoded_user_changes(classified.where(F.col("topic") == tl.USERS_TOPIC), keyed=True)
-            for table, rows, topic in (("views", views, tl.VIEWS_TOPIC), ("user_changes", changes, tl.USERS_TOPIC)):
-                earlier = reached.where(F.col("topic") == topic).select("partition", "reached")
-                storage.write_version(with_arrival(rows, earlier), f"{self.root}/{table}", batch_id)
+            earlier = {topic: reached.where(F.col("topic") == topic).select("partition", "reached") for topic in (tl.VIEWS_TOPIC, tl.USERS_TOPIC)}
+            arrived = with_arrival(views, earlier[tl.VIEWS_TOPIC]).select(*[column.split()[0] for column in VIEW_ROWS.split(", ")])
+            storage.write_hours(arrived, f"{self.root}/views", batch_id)
+            storage.write_version(with_arrival(changes, earlier[tl.USERS_TOPIC]), f"{self.root}/user_changes", batch_id)
             storage.write_version(tl.undecodable(classified), f"{self.root}/quarantine", batch_id)
+            return {row["hour"] for row in views.select(storage.hour_of("ts").alias("hour")).distinct().collect()}
         finally:
             classified.unpersist()
 
@@ -75,19 +91,23 @@ class TopicBoard:
         config = self.config
         return drop_late(views, config.size_s, config.advance_s, config.default_grace_s, stream_time="arrival")
 
-    def _touched(self, batch_id: int) -> DataFrame:
-        views, changes = self.kept("views"), self.kept("user_changes").where(F.col("version") == batch_id)
-        changed = changes.groupBy("key").agg(F.min("arrival").alias("since"))
-        looked_up = F.col("user_id").cast("string") == F.col("key")
-        revised = views.where(F.col("version") < batch_id).join(changed, looked_up & (F.col("arrival") >= F.col("since")), "left_semi")
-        fresh = views.where(F.col("version") == batch_id)
-        return self._open_windows(fresh.unionByName(revised)).select("window").distinct()
-
-    def _emit(self, batch_id: int) -> None:
-        storage.write_version(self._touched(batch_id), f"{self.root}/emitted", batch_id)
+    def _touched(self, batch_id: int, fresh: DataFrame, changes: DataFrame) -> DataFrame:
+        """The windows of new views, and of older ones whose user the batch changes in retrospect."""
+        earliest = changes.agg(F.min(F.unix_seconds("arrival")).alias("at")).first()["at"]
+        if earliest is not None:
+            open_from = (earliest - self.config.default_grace_s - self.config.size_s) // 3600
+            changed = changes.groupBy("key").agg(F.min("arrival").alias("since"))
+            looked_up = F.col("user_id").cast("string") == F.col("key")
+            older = self.views(lambda hour: hour >= open_from).where(F.col("version") < batch_id)
+            fresh = fresh.unionByName(older.join(changed, looked_up & (F.col("arrival") >= F.col("since")), "left_semi"))
+        return self._open_windows(fresh).select("window").distinct()
+
+    def _emit(self, batch_id: int, fresh: DataFrame, changes: DataFrame) -> None:
+        storage.write_version(self._touched(batch_id, fresh, changes), f"{self.root}/emitted", batch_id)
         touched = storage.read_version(self.spark, f"{self.root}/emitted", batch_id)
-        span = touched.agg(F.min("window.start").alias("start"), F.max("window.end").alias("end")).first()
-        views = usable_views(self.kept("views")).where((F.col("ts") >= F.lit(span["start"])) & (F.col("ts") < F.lit(span["end"])))
+        last = F.col("window.end") - F.make_dt_interval(secs=F.lit(0.000001))
+        hours = touched.select(F.explode(F.array(storage.hour_of("window.start"), storage.hour_of(last))).alias("hour")).distinct()
+        views = usable_views(self.views({row["hour"] for row in hours.collect()}.__contains__))
         joined = join_on_arrival(views.select("user_id", "page_id", "view_time", "ts", "arrival"), self.kept("user_changes"))
         ranked = rank_windowed(self._open_windows(joined).join(touched, "window", "left_semi"), self.config)
         records = tl.encode_rankings(ranked, tl.latest_schema(self.registry, OUTPUT_SUBJECT), keep=("window_start",))
