@@ -8,6 +8,8 @@ independent check of the Spark plan.
 
 from importlib import resources
 
+SHARED_SQL = ("line_checks", "view_log_parts")
+
 
 def _sql_file(name: str) -> str:
     return resources.files("viewrank.plans").joinpath("sql", f"{name}.sql").read_text()
@@ -16,11 +18,12 @@ def _sql_file(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The SQL statement of the result of job `name`.
 
-    A statement may start with ``WITH {line_checks}``; shared definitions of
-    that name come from their own file.
+    A statement may start with ``WITH {name}``; the shared definitions of that name
+    come from their own file.
     """
     text = _sql_file(name)
-    if "{line_checks}" in text:
-        shared = "\n".join(line for line in _sql_file("line_checks").splitlines() if not line.startswith("--"))
-        text = text.replace("{line_checks}", shared)
+    for shared in SHARED_SQL:
+        if f"{{{shared}}}" in text:
+            lines = "\n".join(line for line in _sql_file(shared).splitlines() if not line.startswith("--"))
+            text = text.replace(f"{{{shared}}}", lines)
     return text

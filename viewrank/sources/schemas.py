@@ -12,6 +12,7 @@ from pyspark.sql.types import (
 )
 
 VIEWS_TABLE = "pageviews"
+VIEW_LOG_TABLE = "view_log"
 
 # Decoded page-view topic export, one row per delivered record.
 VIEWS = StructType(
@@ -69,8 +70,43 @@ SCHEMA_REGISTRY = StructType(
     ]
 )
 
+# Raw keyed page views of producers that are upgraded one by one, framed or plain JSON.
+PRODUCER_LOG = StructType(
+    [
+        StructField("key", BinaryType()),
+        StructField("value", BinaryType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("timestamp", TimestampType()),
+    ]
+)
+
+# Registrations of the schemas that these producers use.
+SCHEMA_LOG = StructType(
+    [
+        StructField("schema_id", LongType()),
+        StructField("version", LongType()),
+        StructField("schema", StringType()),
+        StructField("registered_at", TimestampType()),
+    ]
+)
+
+# Output records of the leaderboard, as its batches stored them.
+RANKING_LOG = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("key", StringType()),
+        StructField("rank", LongType()),
+        StructField("value", BinaryType()),
+    ]
+)
+
 TABLES = {
     VIEWS_TABLE: VIEWS,
+    VIEW_LOG_TABLE: VIEWS,
+    "producer_log": PRODUCER_LOG,
+    "schema_log": SCHEMA_LOG,
+    "ranking_log": RANKING_LOG,
     "user_updates": USER_UPDATES,
     "topic_log": TOPIC_LOG,
     "pageview_lines": PAGEVIEW_LINES,

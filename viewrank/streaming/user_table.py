@@ -5,10 +5,8 @@ deletes included (as tombstones), so applying changes in any batch order
 gives the same table, and a change older than the kept one never wins. The
 user table is the kept rows that are not tombstones.
 
-The kept rows lie in buckets by user. A batch writes the buckets that it changes anew, and
-then a small table of where the current version of each bucket is; that second write
-commits the batch. The newest change of each source partition is always among the kept
-rows, so the highest kept offsets are the progress: table and progress cannot disagree,
+The rows lie in buckets (see `kept_table`). The newest change of each source partition is
+always among the kept rows, so the highest kept offsets are the progress: table and progress cannot disagree,
 wherever a run stops. A rerun skips changes at or below those offsets. A streaming run
 relies on its checkpoint and uses the batch id as the version, so a replayed batch
 rewrites its own version.
@@ -21,38 +19,16 @@ from pyspark.sql import functions as F
 
 from viewrank.operators import changelog
 from viewrank.session import fresh_dir, use_utc
-from viewrank.sources.schemas import USER_UPDATES
 from viewrank.sources.tables import read_stream, read_table
-from viewrank.streaming import storage
+from viewrank.streaming import kept_table
 
 STATE_COLUMNS = ["user_id", "gender", "ts", "partition", "offset"]
+STATE = "user_id long, gender string, ts timestamp, partition int, offset long"
 
-# Buckets of a kept table. A table must be read and written with the number it began with.
-BUCKETS = 16
 
-
-def _empty_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], USER_UPDATES).select(*STATE_COLUMNS)
-
-
-def bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
-    """The version that holds the current rows of each bucket (at most one entry per bucket)."""
-    committed = storage.committed_versions(spark, f"{root}/buckets")
-    if not committed:
-        return {}
-    return {r["bucket"]: r["version"] for r in storage.read_version(spark, f"{root}/buckets", committed[-1]).collect()}
-
-
-def current_state(spark: SparkSession, root: str, buckets: set[int] | None = None) -> DataFrame:
-    """The kept rows, deletes included, of all buckets or of those named."""
-    paths = [
-        f"{storage.version_path(f'{root}/state', version)}/bucket={bucket}"
-        for bucket, version in bucket_versions(spark, root).items()
-        if buckets is None or bucket in buckets
-    ]
-    if not paths:
-        return _empty_state(spark)
-    return spark.read.schema(_empty_state(spark).schema).parquet(*paths)
+def current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The kept rows, deletes included."""
+    return kept_table.current_rows(spark, root, STATE)
 
 
 def merged_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -60,21 +36,13 @@ def merged_offsets(spark: SparkSession, root: str) -> DataFrame:
     return current_state(spark, root).groupBy("partition").agg(F.max("offset").alias("merged_offset"))
 
 
-def apply_changes(spark: SparkSession, root: str, changes: DataFrame, version: int) -> None:
+def apply_changes(spark: SparkSession, root: str, changes: DataFrame, version: int, buckets: int = kept_table.BUCKETS) -> None:
     """Upsert one batch of changes into the kept table as `version`, writing only the buckets it touches."""
-    bucket = F.pmod(F.hash("user_id"), F.lit(BUCKETS)).alias("bucket")
-    batch = changes.select(*STATE_COLUMNS).persist()
-    try:
-        touched = {row["bucket"] for row in batch.select(bucket).distinct().collect()}
-        state = current_state(spark, root, touched)
-        kept = changelog.latest_by_key(state.unionByName(batch), "user_id", ["offset"]).select(*STATE_COLUMNS, bucket)
-        clustered = kept.hint("rebalance", "bucket")
-        clustered.write.mode("overwrite").partitionBy("bucket").parquet(storage.version_path(f"{root}/state", version))
-    finally:
-        batch.unpersist()
-    places = bucket_versions(spark, root) | dict.fromkeys(touched, version)
-    table = spark.createDataFrame(sorted(places.items()), "bucket int, version long")
-    storage.write_version(table.coalesce(1), f"{root}/buckets", version)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return changelog.latest_by_key(rows, "user_id", ["offset"])
+
+    kept_table.merge(spark, root, changes.select(*STATE_COLUMNS), "user_id", latest, version, buckets)
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +70,7 @@ def merge_in_batches(spark: SparkSession, updates: DataFrame, root: str, batches
         return users(spark, root)
     lo, hi = int(span["lo"]), int(span["hi"])
     step = max(1, -(-(hi - lo + 1) // batches))
-    version = max(storage.committed_versions(spark, f"{root}/buckets"), default=-1) + 1
+    version = max(kept_table.versions(spark, root), default=-1) + 1
     for start in range(lo, hi + 1, step):
         part = pending.where((F.col("offset") >= start) & (F.col("offset") < start + step))
         apply_changes(spark, root, part, version)
@@ -121,7 +89,7 @@ def start_users_stream(spark: SparkSession, changes: DataFrame, root: str, check
     """Keep the table at `root` up to date from a stream of user changes."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in storage.committed_versions(spark, f"{root}/buckets"):
+        if batch_id in kept_table.versions(spark, root):
             return
         apply_changes(spark, root, batch, batch_id)
 
