@@ -1,4 +1,4 @@
-"""Byte-pair encoding and decoding as streaming transducers of constant memory.
+"""Byte-pair encoding and decoding as streaming transducers.
 
 Merges within a word can change tokens only up to a bounded distance before the end of
 what has been read. `sufficient_lookahead` computes that distance from the merge list.
@@ -9,7 +9,8 @@ The encoder follows the settings of a word-end BPE definition of the tokenizers
 library: NFC, lower case, white space dropped, words split by kind of character, bytes
 written as printable characters, and a mark on the last one of each word. Special
 tokens in the text keep their ids. The decoder turns ids back into the library's token
-text one by one, or into plain text through an incremental UTF-8 decoder.
+text piece by piece, or into plain text through an incremental UTF-8 decoder. A batch's
+texts and ids are in memory; what encoder and decoder add to them is bounded.
 
 A null or empty text has no tokens. Repeated rows each get their result.
 """
@@ -24,6 +25,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ from viewrank.llm.arrays import BATCH_BYTES, slices
 from viewrank.llm.pieces import PieceEncoder
 
 WORD_END = "</w>"
+_DECODED_TOKENS = 4096
 # White space but the line feed and the space; Python's own notion also has the control characters 1C to 1F.
 _OTHER_SPACE = re.compile("[\t\v-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -150,9 +153,15 @@ class BpeTransducer:
         ids, bounds = self.pieces.encode_texts(pa.array(ready, pa.large_string()), " ")
         return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The tokens' own texts with a space between them, as the library decodes without a decoder, in UTF-8."""
-        return b" ".join(map(self.token_text.__getitem__, ids))
+    def decode(self, ids: Iterable[int]) -> Iterator[bytes]:
+        """The tokens' own texts with a space between them, as the library decodes without a decoder, in UTF-8.
+
+        They come piece by piece, so the text is never held as a whole.
+        """
+        ids, between = iter(ids), b""
+        while part := [*islice(ids, _DECODED_TOKENS)]:
+            yield between + b" ".join(map(self.token_text.__getitem__, part))
+            between = b" "
 
     def plain_text(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text, piece by piece: bytes wait until they complete a character."""
@@ -169,6 +178,14 @@ def _transducer(definition: str) -> BpeTransducer:
     return BpeTransducer(definition)
 
 
+def digest(pieces: Iterable[bytes]) -> str:
+    """SHA-256 of a text that comes in pieces."""
+    state = hashlib.sha256()
+    for piece in pieces:
+        state.update(piece)
+    return state.hexdigest()
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 digests of the ids and of the decoded text; with the ids if asked for."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -182,7 +199,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, with_ids: bool = Fal
                 "doc_id": batch["doc_id"],
                 "n_tokens": pa.array([len(i) for i in ids], pa.int64()),
                 "ids_sha256": pa.array([hashlib.sha256(i.tobytes()).hexdigest() for i in ids]),
-                "decoded_sha256": pa.array([hashlib.sha256(bpe.decode(i.tolist())).hexdigest() for i in ids]),
+                "decoded_sha256": pa.array([digest(bpe.decode(i.tolist())) for i in ids]),
             }
             if with_ids:
                 columns["ids"] = pa.array([i.view(np.int32) for i in ids], pa.list_(pa.int32()))

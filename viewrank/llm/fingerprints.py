@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,18 @@ from viewrank.llm.arrays import BATCH_BYTES, shingle_hashes, slices, word_hashes
 from viewrank.llm.ordering import in_key_order
 
 SKETCH_SIZE = 128
+PART_SHINGLES = 1 << 16
 
 
 def sketches(texts: list[bytes | None], k: int = SKETCH_SIZE) -> list[np.ndarray]:
-    """The k smallest different shingle hashes of each text, ascending."""
+    """The k smallest different shingle hashes of each text, ascending; long texts are merged from the sketches of their parts."""
     hashes, bounds = shingle_hashes(*word_hashes(texts))
-    return [np.unique(hashes[a:b])[:k] for a, b in zip(bounds, bounds[1:])]
+
+    def sketch(a: int, b: int) -> np.ndarray:
+        parts = [np.unique(hashes[at : min(at + PART_SHINGLES, b)])[:k] for at in range(a, max(b, a + 1), PART_SHINGLES)]
+        return reduce(lambda one, other: merge(one, other, k), parts)
+
+    return [sketch(a, b) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
 
 
 def merge(one: np.ndarray, other: np.ndarray, k: int = SKETCH_SIZE) -> np.ndarray:
@@ -96,7 +103,8 @@ def compare_with_next(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
     """Fingerprint each text and an edited copy of it, and compare it with the edited copy and with the next document.
 
     In the edited copy the last half of the characters is replaced by as many from the
-    start of the next document in doc_id order (the first, after the last).
+    start of the next document in doc_id order (the first, after the last). `n_shingles`
+    estimates the text's different shingles, `in_edited` the share of them that the edited copy has.
     """
 
     def results(rows: list[tuple[int, str]], texts: list[str]) -> pa.RecordBatch:
@@ -116,6 +124,8 @@ def compare_with_next(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
                 "edited_fingerprint": [to_text(s) for s in other],
                 "near_edited": [resemblance(a, b, k) for a, b in zip(own, other)],
                 "near_next": [resemblance(a, b, k) for a, b in zip(own, own[1:])],
+                "n_shingles": [distinct_shingles(s, k) for s in own[:-1]],
+                "in_edited": [containment(a, b, k) for a, b in zip(own, other)],
             }
         )
 
@@ -137,7 +147,7 @@ def compare_with_next(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
     ordered = in_key_order(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id", with_next=True)
     return ordered.select("doc_id", "text", "is_next").mapInArrow(
         run,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, n_shingles double, in_edited double",
     )
 
 
