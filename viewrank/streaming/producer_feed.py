@@ -12,11 +12,14 @@ Under the feed's folder: `schemas`, `aside` and `views`, with one folder per mic
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewrank.config import LeaderboardConfig
+from viewrank.functions.avro_binary import HEADER_BYTES, framed_bytes
 from viewrank.operators import changelog
 from viewrank.plans.top_pages import rank_pages
 from viewrank.session import fresh_dir, use_utc
@@ -54,6 +57,15 @@ def decode_json(records: DataFrame) -> DataFrame:
     return parsed.select(*values, F.col("timestamp").alias("ts"), "partition", "offset", F.lit(None).cast("long").alias("schema_id"))
 
 
+def classify(records: DataFrame, schemas: list[tl.Registered]) -> DataFrame:
+    """Decode records as `decode_records` does, those of each schema by themselves: with every new version, one plan for all would grow."""
+    frame = F.substring("value", 1, HEADER_BYTES)
+    frames = [F.lit(framed_bytes(entry.schema_id)) for entry in schemas]
+    parts = [tl.decode_records(records.where(frame == f), [entry], topic=F.lit(TOPIC)) for f, entry in zip(frames, schemas)]
+    rest = tl.decode_records(records.where(~frame.isin(frames)) if frames else records, [], topic=F.lit(TOPIC))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, rest)
+
+
 class ProducerFeed:
     """The kept tables of one running feed."""
 
@@ -74,14 +86,14 @@ class ProducerFeed:
             new = self._registered([storage.version_path(f"{self.root}/schemas", batch_id)])
             known = self._registered(self._earlier("schemas", batch_id)) + new
             records = batch.where("schema IS NULL").select(*RECORD_COLUMNS)
-            classified = tl.decode_records(records, known, topic=F.lit(TOPIC)).persist()
+            classified = classify(records, known).persist()
             views = self._views(classified).unionByName(decode_json(classified.where("outcome != 'ok'").select(*RECORD_COLUMNS)))
             aside = classified.where("outcome != 'ok'").select(*RECORD_COLUMNS, "outcome", "schema_id")
             storage.write_version(aside, f"{self.root}/aside", batch_id)
             waiting = self._earlier("aside", batch_id)
             if new and waiting:
                 due = self.spark.read.parquet(*waiting).where(F.col("schema_id").isin([e.schema_id for e in new]))
-                views = views.unionByName(self._views(tl.decode_records(due.select(*RECORD_COLUMNS), new, topic=F.lit(TOPIC))))
+                views = views.unionByName(self._views(classify(due.select(*RECORD_COLUMNS), new)))
             storage.write_version(views, f"{self.root}/views", batch_id)
             classified.unpersist()
         finally:

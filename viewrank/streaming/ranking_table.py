@@ -46,16 +46,17 @@ def compact(spark: SparkSession, records: DataFrame, root: str, runs: int = 4, r
     """
     newest = kept_table.current_rows(spark, root, RANKINGS).agg(F.max("batch_id").alias("at")).first()["at"]
     pending = records if newest is None else records.where(F.col("batch_id") >= newest)
-    span = pending.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+    decoded = tl.decode_records(pending, [record], topic=F.lit(record.topic)).persist()
+    span = decoded.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
     if span["lo"] is not None:
         step = -(-(span["hi"] - span["lo"] + 1) // runs)
         version = max(kept_table.versions(spark, root), default=-1) + 1
         for start in range(span["lo"], span["hi"] + 1, step):
-            part = pending.where(F.col("batch_id").between(start, start + step - 1))
-            decoded = tl.decode_records(part, [record], topic=F.lit(record.topic))
-            storage.write_version(decoded.where("outcome != 'ok'").select(*records.columns, "outcome"), f"{root}/quarantine", version)
-            kept_table.merge(spark, root, decoded.where("outcome = 'ok'").select(*COLUMNS), "key", last_rankings, version)
+            part = decoded.where(F.col("batch_id").between(start, start + step - 1))
+            storage.write_version(part.where("outcome != 'ok'").select(*records.columns, "outcome"), f"{root}/quarantine", version)
+            kept_table.merge(spark, root, part.where("outcome = 'ok'").select(*COLUMNS), "key", last_rankings, version)
             version += 1
+    decoded.unpersist()
     return kept_table.current_rows(spark, root, RANKINGS)
 
 
