@@ -38,6 +38,7 @@ from viewrank.llm.pieces import PieceEncoder
 
 WORD_END = "</w>"
 _DECODED_TOKENS = 4096
+_REMEMBERED = 200_000  # a task's worker keeps them after its stage
 # White space but the line feed and the space; Python's own notion also has the control characters 1C to 1F.
 _OTHER_SPACE = re.compile("[\t\v-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -95,7 +96,7 @@ class BpeTransducer:
             t.encode() if i in special_ids else bytes(to_byte[c] for c in t.removesuffix(WORD_END)) + b" " * t.endswith(WORD_END)
             for i, t in ((i, names.get(i, "")) for i in range(max(names) + 1))
         ]
-        self.pieces = PieceEncoder(self._encode_words)
+        self.pieces = PieceEncoder(self._encode_words, _REMEMBERED)
 
     def merged(self, tokens: list[int]) -> list[int]:
         """Apply the merges to tokens: always the earliest in rank, and of those the leftmost."""

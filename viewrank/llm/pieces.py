@@ -14,12 +14,13 @@ REMEMBERED = 800_000
 class PieceEncoder:
     """Looks up the ids of pieces, and encodes those it has not met lately in one call.
 
-    Two generations of at most REMEMBERED pieces each are kept, so memory is bounded
+    Two generations of at most `remembered` pieces each are kept, so memory is bounded
     and frequent pieces stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
         self.encode = encode
+        self.remembered = remembered
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -32,7 +33,7 @@ class PieceEncoder:
         new = [k for k in missing if found[k] is None]
         for k, ids in zip(new, self.encode([pieces[k] for k in new])):
             found[k] = ids
-        if len(self.recent) + len(missing) > REMEMBERED:
+        if len(self.recent) + len(missing) > self.remembered:
             self.older, self.recent = self.recent, {}
         self.recent.update((pieces[k], found[k]) for k in missing)
         return found
