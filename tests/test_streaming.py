@@ -8,7 +8,7 @@ from viewrank.plans import lines, topics, users
 from viewrank.sources import topic_log as tl
 from viewrank.sources.schemas import PAGEVIEW_LINES, TOPIC_LOG, USER_UPDATES
 from viewrank.sources.tables import read_table
-from viewrank.streaming import decode_stream, lines_stream, user_table
+from viewrank.streaming import decode_stream, kept_table, lines_stream, user_table
 
 
 def _land(spark, df, folder, parts, order_col):
@@ -84,18 +84,18 @@ def test_merge_batches_and_reruns_do_not_change_result(spark, odd, tmp_path):
     for batches in (1, 3, 7):
         root = str(tmp_path / f"b{batches}")
         assert spark_rows(user_table.merge_in_batches(spark, updates, root, batches)) == want
-        before = user_table.bucket_versions(spark, root)
+        before = kept_table.bucket_versions(spark, root)
         assert spark_rows(user_table.merge_in_batches(spark, updates, root, batches)) == want
-        assert user_table.bucket_versions(spark, root) == before
+        assert kept_table.bucket_versions(spark, root) == before
 
 
 def test_small_batch_leaves_other_buckets_alone(spark, odd, tmp_path):
     updates, root = read_table(spark, odd, "user_updates"), str(tmp_path / "table")
     user_table.apply_changes(spark, root, updates, 0)
-    before = user_table.bucket_versions(spark, root)
+    before = kept_table.bucket_versions(spark, root)
     one = updates.where(F.col("gender").isNotNull()).limit(1).withColumn("offset", F.lit(10**9)).withColumn("gender", F.lit("changed"))
     user_table.apply_changes(spark, root, one, 1)
-    after = user_table.bucket_versions(spark, root)
+    after = kept_table.bucket_versions(spark, root)
     assert len(before) > 1 and sum(after[bucket] != before[bucket] for bucket in before) == 1
     assert user_table.users(spark, root).where("gender = 'changed'").count() == 1
 
@@ -124,7 +124,7 @@ def test_merge_resumes_after_a_stop_at_any_batch(spark, odd, tmp_path, monkeypat
     """A stop before a batch's commit leaves its buckets written but unused."""
     updates = read_table(spark, odd, "user_updates")
     want = spark_rows(users.users_latest(spark, odd))
-    write = user_table.storage.write_version
+    write = kept_table.storage.write_version
     for stop in range(3):
         root, writes = str(tmp_path / f"stop{stop}"), []
 
@@ -134,8 +134,8 @@ def test_merge_resumes_after_a_stop_at_any_batch(spark, odd, tmp_path, monkeypat
             writes.append(version)
             write(rows, path, version)
 
-        monkeypatch.setattr(user_table.storage, "write_version", failing)
+        monkeypatch.setattr(kept_table.storage, "write_version", failing)
         with pytest.raises(RuntimeError):
             user_table.merge_in_batches(spark, updates, root, 3)
-        monkeypatch.setattr(user_table.storage, "write_version", write)
+        monkeypatch.setattr(kept_table.storage, "write_version", write)
         assert spark_rows(user_table.merge_in_batches(spark, updates, root, 3)) == want

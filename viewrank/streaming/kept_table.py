@@ -34,9 +34,14 @@ def _places(spark: SparkSession, root: str) -> tuple[int | None, dict[int, int]]
     return rows[0]["buckets"], {r["bucket"]: r["version"] for r in rows if r["bucket"] is not None}
 
 
+def bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """The version that holds the current rows of each bucket."""
+    return _places(spark, root)[1]
+
+
 def current_rows(spark: SparkSession, root: str, schema: str, buckets: set[int] | None = None) -> DataFrame:
     """The rows of all buckets, or of those named."""
-    places = _places(spark, root)[1].items()
+    places = bucket_versions(spark, root).items()
     paths = [f"{storage.version_path(f'{root}/state', v)}/bucket={b}" for b, v in places if buckets is None or b in buckets]
     if not paths:
         return spark.createDataFrame([], schema)

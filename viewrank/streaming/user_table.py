@@ -42,7 +42,8 @@ def apply_changes(spark: SparkSession, root: str, changes: DataFrame, version: i
     def latest(rows: DataFrame) -> DataFrame:
         return changelog.latest_by_key(rows, "user_id", ["offset"])
 
-    kept_table.merge(spark, root, changes.select(*STATE_COLUMNS), "user_id", latest, version, buckets)
+    typed = [F.col(name).cast(kind) for name, kind in (column.split() for column in STATE.split(", "))]
+    kept_table.merge(spark, root, changes.select(*typed), "user_id", latest, version, buckets)
 
 
 def users(spark: SparkSession, root: str) -> DataFrame:
