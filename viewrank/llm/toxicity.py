@@ -40,7 +40,7 @@ SAMPLE_ROWS = 1000
 SAMPLE_CHARS = 20_000
 SAMPLE_CLASS_CHARS = 4_000_000
 
-# What is expanded into n-grams at once while training, and passages whose n-grams are summed at once.
+# Text that is expanded into n-grams at once, and passages whose n-grams are summed at once while training.
 _SLICE_BYTES = 1 << 19
 _SLICE_PASSAGES = 1 << 16
 
@@ -204,7 +204,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = TOX
     """doc_id, score (0 to 1) and predicted (1 from the threshold on) of every text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_SLICE_BYTES):
             score = model.scores(batch["text"].cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(score), pa.array((score >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"]
@@ -217,7 +217,7 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC
     """The documents whose score is below the threshold, with their columns."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=_SLICE_BYTES):
             yield batch.filter(pa.array(model.scores(batch["text"].cast(pa.binary()).to_pylist()) < threshold))
 
     return docs.mapInArrow(run, docs.schema)
