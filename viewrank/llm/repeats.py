@@ -25,7 +25,6 @@ either where it fits. Rows without an id keep all their bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
