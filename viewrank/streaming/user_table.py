@@ -6,8 +6,8 @@ gives the same table, and a change older than the kept one never wins. The
 user table is the kept rows that are not tombstones.
 
 The rows lie in buckets (see `kept_table`). The newest change of each source partition is
-always among the kept rows, so the highest kept offsets are the progress: table and progress cannot disagree,
-wherever a run stops. A rerun skips changes at or below those offsets. A streaming run
+always among the kept rows, so the highest kept offsets are the progress: table and
+progress cannot disagree, wherever a run stops. A rerun skips changes at or below those offsets. A streaming run
 relies on its checkpoint and uses the batch id as the version, so a replayed batch
 rewrites its own version.
 """
