@@ -38,17 +38,18 @@ class PieceEncoder:
         self.recent.update((pieces[k], found[k]) for k in missing)
         return found
 
+    def encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and where each piece's ids start (one more at the end)."""
+        coded = pieces.dictionary_encode()
+        ids = self.ids_of(coded.dictionary.to_pylist())
+        starts = np.cumsum([0, *map(len, ids)]) // 4
+        values = pa.Array.from_buffers(pa.uint32(), int(starts[-1]), [None, pa.py_buffer(b"".join(ids))])
+        found = pa.LargeListArray.from_arrays(starts, values).take(coded.indices)
+        return found.values.to_numpy(), found.offsets.to_numpy()
+
     def encode_texts(self, texts: pa.Array, separator: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start (one more at the end); texts are cut at the separator."""
         lists = pc.split_pattern(texts, separator)
-        coded = lists.flatten().dictionary_encode()
-        ids = self.ids_of(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(sizes) - sizes
-        which = coded.indices.to_numpy()
-        each = sizes[which]
-        ends = np.cumsum(each)
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        at = np.repeat(starts[which] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)
+        ids, starts = self.encode_each(lists.flatten())
         bounds = np.cumsum(np.concatenate(([0], pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))))
-        return flat[at], np.concatenate(([0], ends))[bounds]
+        return ids, starts[bounds]

@@ -11,6 +11,7 @@ occur; rows without an id have no place in the order and are left out.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -19,10 +20,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from viewrank.llm.arrays import BATCH_BYTES, slices
+from viewrank.llm.bpe import byte_characters
 from viewrank.llm.ordering import in_key_order
 from viewrank.llm.pieces import PieceEncoder
 from viewrank.session import fresh_dir
@@ -41,42 +46,78 @@ ORC_OPTIONS = {
 # Byte-level tokenizers never join across the start of a space that no other white space
 # follows. Texts are cut there, unless they hold other white space or the cutting mark.
 _CUT = "\0"
-_LEFT_WHOLE = re.compile(r" \s|[^\S \n]|\0")
+_LEFT_WHOLE = "[ ][ \n]|[\0\t\v-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# The split that byte-level tokenizers make before they merge bytes, with the cutting mark
+# as an end of text, and the last of the characters whose classes no Unicode version has changed.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\0]+|\s+(?![^\s\0])|\s+")
+_SETTLED = "\u024f"
+
+_REMEMBERED = 400_000
+_WORDS_A_CALL = 1000
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer of the tokenizers library, each different piece once."""
+    """Encodes texts with a byte-level BPE tokenizer of the tokenizers library, each different word once.
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+    Texts are cut into pieces, and new pieces into words. The library's model merges the
+    words; whatever has special tokens or rare characters goes through all of the library.
+    """
 
+    def __init__(self, definition: str):
+        content = json.loads(definition)
+        split = content["pre_tokenizer"] or {}
+        if content["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True):
+            raise ValueError("the tokenizer must be a byte-level one that leaves texts as they are")
+        special = [re.escape(token["content"]) for token in content["added_tokens"]]
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
-        self.pieces = PieceEncoder(self._encode_pieces)
+        self.model = Tokenizer.from_str(json.dumps(content | {"added_tokens": [], "pre_tokenizer": None, "post_processor": None}))
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in content["model"]["vocab"].items():
+            self.sizes[i] = len(token)
+        self.left_to_library = re.compile("|".join([f"[^\0-{_SETTLED}]", *special]))
+        self.to_characters = {b: c for b, c in enumerate(byte_characters()) if chr(b) != _CUT}
+        self.pieces = PieceEncoder(self._encode_pieces, _REMEMBERED)
+        self.words = PieceEncoder(self._encode_words, _REMEMBERED)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Encode many short pieces as few texts: special tokens between them keep them apart."""
-        if not pieces or not self.special or any(mark in "".join(pieces) for mark in self.special):
-            return [ids.tobytes() for ids in self._encode(pieces)]
-        mark, mark_id = next(iter(self.special.items()))
-        found = []
-        for ids in self._encode([mark.join(pieces[k : k + 1000]) + mark for k in range(0, len(pieces), 1000)]):
-            ends = (4 * np.flatnonzero(ids == mark_id)).tolist()
-            data = ids.tobytes()
-            found += [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
-        return found
+        left = [k for k, piece in enumerate(pieces) if self.left_to_library.search(piece)]
+        apart = {k: ids.tobytes() for k, ids in zip(left, self._encode([pieces[k] for k in left]))}
+        plain = [piece for k, piece in enumerate(pieces) if k not in apart] if apart else pieces
+        words = _WORDS.findall(_CUT.join(plain))
+        ids, starts = self.words.encode_each(pa.array(words, pa.large_string()))
+        last = np.searchsorted(np.cumsum([*map(len, words)]), np.cumsum([*map(len, plain)]), "right")
+        data, ends = ids.tobytes(), (4 * starts[last]).tolist()
+        found = (data[a:b] for a, b in zip([0, *ends], ends))
+        return [apart[k] if k in apart else next(found) for k in range(len(pieces))]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Merge many words in few calls; the tokens' lengths tell where each word ends."""
+        if not words:
+            return []
+        written = _CUT.join(words).encode().decode("latin-1").translate(self.to_characters).split(_CUT)
+        calls = [written[k : k + _WORDS_A_CALL] for k in range(0, len(written), _WORDS_A_CALL)]
+        found = self.model.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(part.ids, np.uint32) for part in found])
+        ends = 4 * np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([*map(len, written)]), "right")
+        data, ends = ids.tobytes(), ends.tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
-        whole = [bool(t) and _LEFT_WHOLE.search(t) is not None for t in texts]
-        cut = pa.array(["" if w or not t else t.replace(" ", _CUT + " ") for t, w in zip(texts, whole)], pa.large_string())
+        return self.encode_array(pa.array(texts, pa.large_string()))
+
+    def encode_array(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text of an Arrow array."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, _LEFT_WHOLE)
+        cut = pc.replace_substring(pc.if_else(whole, "", texts), " ", _CUT + " ")
         ids, bounds = self.pieces.encode_texts(cut, _CUT)
         found = [ids[a:b] for a, b in zip(bounds, bounds[1:])]
-        left = [k for k, w in enumerate(whole) if w]
-        for k, own in zip(left, self._encode([texts[k] for k in left])):
+        left = pc.indices_nonzero(whole).to_pylist()
+        for k, own in zip(left, self._encode(texts.filter(whole).to_pylist())):
             found[k] = own
         return found
 
@@ -96,7 +137,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = _encoder(definition.value), 0
         for batch in slices(batches, limit=4 * BATCH_BYTES):
-            ids = encoder.encode(batch["text"].to_pylist())
+            ids = encoder.encode_array(batch["text"])
             ends = np.cumsum([0] + [len(x) + 1 for x in ids])
             values = np.concatenate([part for x in ids for part in (x, end)]).view(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
