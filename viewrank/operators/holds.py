@@ -59,7 +59,7 @@ def held_rankings(updates: DataFrame, group: list[str], item: str, hold: int, n:
     """Top n items of each group at the end of each of its holds, over all updates that arrived before: `emitted` and `rank`.
 
     updates: the columns in `group`, the item, view_time, user_id and `at`, the arrival.
-    Updates are summed per hold before the sums are carried on to the group's later holds.
+    Updates are summed per hold. An item's running total then stands until the hold of its next update.
     """
     updates = _stored(updates)
     starts = hold_starts(updates.select(*group, "at").distinct(), group, hold)
@@ -75,7 +75,9 @@ def held_rankings(updates: DataFrame, group: list[str], item: str, hold: int, n:
     per_user = placed.groupBy(*group, item, "user_id", "number", "last").agg(F.sum("view_time").alias("total"))
     known = F.lag("number").over(Window.partitionBy(*group, item, "user_id").orderBy("number"))
     per_item = per_user.withColumn("new", known.isNull().cast("long")).groupBy(*group, item, "number", "last").agg(F.sum("total").alias("total"), F.sum("new").alias("new"))
-    carried = per_item.withColumn("number", F.explode(F.sequence("number", "last")))
-    totals = carried.groupBy(*group, "number", item).agg(F.sum("total").cast("long").alias("total_view_time"), F.sum("new").cast("long").alias("unique_users"))
+    in_turn = Window.partitionBy(*group, item).orderBy("number")  # one row a hold
+    running = {"total_view_time": F.sum("total").over(in_turn), "unique_users": F.sum("new").over(in_turn), "until": F.coalesce(F.lead("number").over(in_turn) - 1, "last")}
+    totals = per_item.withColumns(running).withColumn("number", F.explode(F.sequence("number", "until")))
+    totals = totals.select(*group, "number", item, *[F.col(c).cast("long") for c in ("total_view_time", "unique_users")])
     ranked = top_n(totals, [*group, "number"], "total_view_time", [item], n)
     return ranked.join(holds.select(*group, "number", (F.col("start") + hold).alias("emitted")), [*group, "number"]).drop("number")
