@@ -15,8 +15,8 @@ from viewrank.operators.lateness import drop_late, with_stream_time
 from viewrank.operators.ranking import top_n
 from viewrank.operators.retraction import apply_signed_changes, corrected_users, signed_changes
 from viewrank.operators.windows import hopping_window, windowed_totals
-from viewrank.plans.top_pages import usable_views
-from viewrank.session import fresh_dir, use_utc
+from viewrank.plans.top_pages import NEAR, usable_views
+from viewrank.session import fresh_dir, use_small_tasks, use_utc
 from viewrank.sources.schemas import VIEW_LOG_TABLE
 from viewrank.sources.tables import read_table
 
@@ -46,14 +46,17 @@ def restate_top_pages(
     a rank that it no longer has comes with null values, to withdraw it.
     """
     use_utc(spark)
+    use_small_tasks(spark)
     root = fresh_dir(spark, "restated")
-    views, updates = _views(spark, base), read_table(spark, base, "user_updates")
+    views, updates = usable_views(read_table(spark, base, VIEW_LOG_TABLE)), read_table(spark, base, "user_updates")
     before = changelog.users_latest(updates.where(F.col("ts") <= F.lit(published_at))).select("user_id", "gender")
     after = changelog.users_latest(updates).select("user_id", "gender")
-    totals = windowed_totals(lookup_join(views, before, "user_id"), ["gender", "page_id"], "view_time", "user_id", config.size_s, config.advance_s)
+    published = changelog.drop_copies(lookup_join(views, before, "user_id"), near=NEAR)
+    totals = windowed_totals(published, ["gender", "page_id"], "view_time", "user_id", config.size_s, config.advance_s)
     kept = _written(totals.withColumnRenamed("unique_user_ids", "unique_users"), f"{root}/published-totals")
 
-    moved = views.join(corrected_users(before, after), "user_id").withColumn("window", hopping_window("ts", config.size_s, config.advance_s))
+    moved = changelog.drop_copies(views.join(corrected_users(before, after), "user_id"), near=NEAR)
+    moved = moved.withColumn("window", hopping_window("ts", config.size_s, config.advance_s))
     moved = moved.groupBy("window", "page_id", "user_id", "old_gender", "new_gender").agg(F.sum("view_time").alias("view_time"))
     changes = _written(signed_changes(moved), f"{root}/changes")
 
