@@ -1,6 +1,8 @@
+import duckdb
 import pytest
 
 from tests.compare import assert_same_as_sql, duck_views, spark_rows
+from viewrank.operators.holds import in_blocks
 from viewrank.plans import reference_sql, view_log
 
 
@@ -42,10 +44,42 @@ def _replayed(base):
     return sorted(out)
 
 
+def _emissions(spark, base):
+    found = view_log.top_pages_updates_arrival(spark, base)
+    micros = found.selectExpr("unix_micros(window_start) s", "gender", "unix_micros(emitted_at) e", "rank", "page_id", "total_view_time", "unique_users")
+    return sorted(spark_rows(micros))
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_emissions_equal_a_plain_replay(spark, request, which):
     base = request.getfixturevalue(which)
-    found = view_log.top_pages_updates_arrival(spark, base)
-    micros = found.selectExpr("unix_micros(window_start) s", "gender", "unix_micros(emitted_at) e", "rank", "page_id", "total_view_time", "unique_users")
     want = _replayed(base)
-    assert want and sorted(spark_rows(micros)) == want
+    assert want and _emissions(spark, base) == want
+
+
+def test_many_holds_of_one_window_equal_a_plain_replay(spark, tmp_path):
+    """Made-up views: time moves on for five hours, while every other view belongs to the first minute and arrives late."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    seconds = "CASE WHEN i % 2 = 1 THEN i * 7919 % 60 ELSE i * 17 END"
+    con.execute(
+        f"""COPY (SELECT i AS pageview_id, 1 + i * 31 % 5 AS user_id, 1 + i * i % 47 AS page_id, i * 7907 % 1000 - 200 AS view_time,
+        TIMESTAMPTZ '2024-03-09 00:00:00' + to_seconds({seconds}) AS ts, 0::INTEGER AS "partition", i AS "offset" FROM range(1100) t(i))
+        TO '{tmp_path}/view_log.parquet'"""
+    )
+    con.execute(
+        f"""COPY (SELECT i AS user_id, 'MALE' AS gender, TIMESTAMPTZ '2024-03-01 00:00:00' AS ts, 0::INTEGER AS "partition", i AS "offset"
+        FROM range(1, 6) t(i)) TO '{tmp_path}/user_updates.parquet'"""
+    )
+    want = _replayed(str(tmp_path))
+    assert len({row[2] for row in want if row[0] == want[5000][0]}) > 200
+    assert _emissions(spark, str(tmp_path)) == want
+
+
+def test_a_total_is_not_copied_into_each_hold_it_stands_for(spark):
+    spans = [(0, 999), (1, 999), (3, 3), (5, 12), (998, 999)]
+    blocks = in_blocks(spark.createDataFrame(spans, "number long, until long").selectExpr("*", "number AS a", "until AS b")).collect()
+    for a, b in spans:
+        held = [h for r in blocks if (r.a, r.b) == (a, b) for h in range(r.block << r.level, (r.block + 1) << r.level)]
+        assert sorted(held) == list(range(a, b + 1))
+    assert len(blocks) < 40

@@ -11,7 +11,7 @@ from viewrank.config import LeaderboardConfig
 from viewrank.operators import changelog
 from viewrank.operators.enrich import lookup_join
 from viewrank.operators.holds import held_rankings
-from viewrank.operators.lateness import drop_late, with_stream_time
+from viewrank.operators.lateness import with_stream_time
 from viewrank.operators.ranking import top_n
 from viewrank.operators.retraction import apply_signed_changes, corrected_users, signed_changes
 from viewrank.operators.windows import hopping_window, windowed_totals
@@ -80,13 +80,11 @@ def top_pages_updates_arrival(spark: SparkSession, base: str, config: Leaderboar
     `hold_s`; at its end the whole ranking is emitted. Late views start new holds.
     """
     use_utc(spark)
-    log = changelog.drop_copies(read_table(spark, base, VIEW_LOG_TABLE))
+    use_small_tasks(spark)
+    log = with_stream_time(read_table(spark, base, VIEW_LOG_TABLE), name="arrival")  # copies do not change a maximum
     users = changelog.users_latest(read_table(spark, base, "user_updates")).select("user_id", "gender")
-    arrived = lookup_join(usable_views(with_stream_time(log, name="arrival")), users, "user_id").withColumn("at", F.unix_micros("arrival"))
-    open_windows = drop_late(arrived, config.size_s, config.advance_s, config.default_grace_s, stream_time="arrival")
-    updates = open_windows.select(F.col("window.start").alias("window_start"), "gender", "page_id", "user_id", "view_time", "at")
-    ranked = held_rankings(updates, ["window_start", "gender"], "page_id", config.hold_s * 1_000_000, config.n)
-    return ranked.select("window_start", "gender", F.timestamp_micros("emitted").alias("emitted_at"), *RANKING)
+    arrived = changelog.drop_copies(lookup_join(usable_views(log), users, "user_id"), near=NEAR)
+    return held_rankings(arrived, ["gender"], "page_id", config.size_s, config.advance_s, config.hold_s, config.default_grace_s, config.n)
 
 
 def store_hourly_parts(views: DataFrame, path: str) -> None:
